@@ -160,7 +160,7 @@ def _between(text, start: str, end: str | None):
     return F.when(trimmed != F.lit(""), trimmed)
 
 
-def unpack_record(parsed: DataFrame) -> DataFrame:
+def unpack_record(parsed: DataFrame, keep=()) -> DataFrame:
     """Recover title, director, producer, screenplay and cast strings by key.
 
     Rows whose ``id`` is not a decimal integer, such as repeated header lines,
@@ -175,4 +175,5 @@ def unpack_record(parsed: DataFrame) -> DataFrame:
         _between(text, "|producer=", "|screenplay=").alias("producer"),
         _between(text, "|screenplay=", "|writer=").alias("screenplay"),
         _between(text, "|movie cast|", None).alias("movie_cast"),
+        *keep,
     )

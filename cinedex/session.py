@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,9 +41,14 @@ def work_dir(spark: SparkSession) -> str:
         return configured
     checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not checkpoint:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir or spark.cinedex.workDir on the session"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir or spark.cinedex.workDir on the session"
+            )
+        # A single-machine session: its own new folder is shared by all tasks.
+        folder = tempfile.mkdtemp(prefix="cinedex-")
+        spark.conf.set(WORK_DIR_CONF, folder)
+        return folder
     return os.path.join(checkpoint, "cinedex")
 
 
@@ -59,3 +65,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(work_dir(spark), "checkpoints")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True iff ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
