@@ -19,12 +19,13 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinedex.functions import wikitext as W
 from cinedex.operators.graph import connected_components
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def strip_accents(names: pd.Series) -> pd.Series:
     """Names with combining marks removed after canonical decomposition."""
 
