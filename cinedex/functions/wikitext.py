@@ -81,15 +81,6 @@ def plainlist_names(clean_block: Column, role: str) -> Column:
     return names_from_values(bodies, P.BREAK)
 
 
-def crew_map(text: Column, roles=P.ROLES) -> Column:
-    """Map of every role to its ordered names: inline names, then plain lists."""
-    clean = strip_noise(infobox_block(normalize_newlines(text)))
-    entries = []
-    for role in roles:
-        entries += [F.lit(role), F.concat(inline_names(clean, role), plainlist_names(clean, role))]
-    return F.create_map(*entries)
-
-
 def cast_mentions(text: Column) -> Column:
     """Array of (actor, character) for every "First Last as First Last"."""
     flat = F.regexp_replace(text, P.NON_ALNUM, " ")

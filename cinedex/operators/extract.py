@@ -28,34 +28,62 @@ def filter_film_pages(pages: DataFrame) -> DataFrame:
     return pages.where(W.is_film(F.col("text")))
 
 
+def with_crew(df: DataFrame, text: str = "text", name: str = "crew", roles=P.ROLES) -> DataFrame:
+    """Add the crew map read from column ``text``.
+
+    The work is staged in projections so that each costly piece runs once
+    per page: the cleaned infobox block, then its "| role = value" lines and
+    plain lists, then the per-role names.  Catalyst keeps a projection apart
+    when its result is used many times, instead of repeating it per role.
+    """
+    keep = df.columns
+    staged = df.select(*keep, W.strip_noise(W.infobox_block(W.normalize_newlines(F.col(text)))).alias("_block"))
+    block = F.col("_block")
+    staged = staged.select(
+        *keep,
+        W.inline_values(block).alias("_inline"),
+        *[W.plainlist_names(block, role).alias(f"_plain_{role}") for role in roles],
+    )
+    def inline_of(role: str):
+        wanted = F.lit(role)
+        return F.transform(F.filter("_inline", lambda p: p["role"] == wanted), lambda p: p["value"])
+
+    entries = []
+    for role in roles:
+        names = W.names_from_values(inline_of(role), P.BREAK_TAG)
+        entries += [F.lit(role), F.concat(names, F.col(f"_plain_{role}"))]
+    return staged.select(*keep, F.create_map(*entries).alias(name))
+
+
 def extract_films(pages: DataFrame, roles=P.ROLES) -> DataFrame:
     """One row per film page: ``page_id, title, crew, cast``.
 
     ``crew`` maps every role to its ordered names (empty when missing);
     ``cast`` lists the "First Last as First Last" mentions of the whole page.
     """
-    text = F.col("text")
-    return filter_film_pages(pages).select(
-        "page_id",
-        "title",
-        W.crew_map(text, roles).alias("crew"),
-        W.cast_mentions(text).alias("cast"),
+    films = filter_film_pages(pages).select("page_id", "title", "text")
+    return with_crew(films, roles=roles).select(
+        "page_id", "title", "crew", W.cast_mentions(F.col("text")).alias("cast")
     )
 
 
+# Rows are generated with the *_outer generators and empty results dropped
+# after: for the plain generators Spark infers a "size(array) > 0" filter and
+# pushes it below the projection that computes the array, evaluating the
+# whole extraction a second time.
+
+
 def film_credits(films: DataFrame, roles=P.ROLES) -> DataFrame:
     """Long-form crew: one row per (page_id, role, pos, person)."""
-    by_role = films.select("page_id", F.explode("crew").alias("role", "names"))
-    return by_role.select(
-        "page_id", "role", F.posexplode("names").alias("pos", "person")
-    ).where(F.col("role").isin(list(roles)))
+    by_role = films.select("page_id", F.explode_outer("crew").alias("role", "names"))
+    rows = by_role.select("page_id", "role", F.posexplode_outer("names").alias("pos", "person"))
+    return rows.where(F.col("person").isNotNull() & F.col("role").isin(list(roles)))
 
 
 def cast_rows(films: DataFrame) -> DataFrame:
     """Long-form cast: one row per (page_id, pos, actor, character)."""
-    return films.select("page_id", F.posexplode("cast").alias("pos", "m")).select(
-        "page_id", "pos", F.col("m.actor").alias("actor"), F.col("m.character").alias("character")
-    )
+    rows = films.select("page_id", F.posexplode_outer("cast").alias("pos", "m")).where(F.col("m").isNotNull())
+    return rows.select("page_id", "pos", F.col("m.actor").alias("actor"), F.col("m.character").alias("character"))
 
 
 def cast_preview(films: DataFrame, n: int = 11) -> DataFrame:
@@ -74,11 +102,12 @@ def _role_names(pages: DataFrame, reader) -> DataFrame:
     films = filter_film_pages(pages).select("page_id", clean.alias("b"))
     per_role = films.select(
         "page_id",
-        F.explode(F.create_map(*[x for r in P.ROLES for x in (F.lit(r), reader(F.col("b"), r))])).alias(
+        F.explode_outer(F.create_map(*[x for r in P.ROLES for x in (F.lit(r), reader(F.col("b"), r))])).alias(
             "role", "names"
         ),
     )
-    return per_role.select("page_id", "role", F.posexplode("names").alias("pos", "person"))
+    rows = per_role.select("page_id", "role", F.posexplode_outer("names").alias("pos", "person"))
+    return rows.where(F.col("person").isNotNull())
 
 
 def inline_credits(pages: DataFrame) -> DataFrame:
@@ -93,16 +122,18 @@ def plainlist_credits(pages: DataFrame) -> DataFrame:
 
 def wikilinks(pages: DataFrame) -> DataFrame:
     """Every complete wiki link of every page by displayed name, in page order."""
-    return pages.where(F.col("text").isNotNull()).select(
-        "page_id", F.posexplode(W.link_labels(F.col("text"))).alias("pos", "name")
+    rows = pages.where(F.col("text").isNotNull()).select(
+        "page_id", F.posexplode_outer(W.link_labels(F.col("text"))).alias("pos", "name")
     )
+    return rows.where(F.col("name").isNotNull())
 
 
 def cast_section(pages: DataFrame) -> DataFrame:
     """Actor and character from the bullets under each film's cast heading."""
-    return filter_film_pages(pages).select(
-        "page_id", F.posexplode(W.cast_section(F.col("text"))).alias("pos", "m")
-    ).select("page_id", "pos", F.col("m.actor").alias("actor"), F.col("m.character").alias("character"))
+    rows = filter_film_pages(pages).select(
+        "page_id", F.posexplode_outer(W.cast_section(F.col("text"))).alias("pos", "m")
+    ).where(F.col("m").isNotNull())
+    return rows.select("page_id", "pos", F.col("m.actor").alias("actor"), F.col("m.character").alias("character"))
 
 
 def infobox_digests(pages: DataFrame) -> DataFrame:
@@ -113,9 +144,9 @@ def infobox_digests(pages: DataFrame) -> DataFrame:
 def extraction_audit(pages: DataFrame) -> DataFrame:
     """Per-film health: names found, mentions found, infobox closure, opener form."""
     text = F.col("text")
-    films = filter_film_pages(pages).select(
+    films = with_crew(filter_film_pages(pages).select("page_id", "text")).select(
         "page_id",
-        W.crew_map(text).alias("crew"),
+        "crew",
         F.size(W.cast_mentions(text)).cast("long").alias("n_cast"),
         W.infobox_closed(W.normalize_newlines(text)).alias("block_closed"),
         text.contains("{{Infobox film").alias("exact_opener"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinedex.functions import patterns as P
 from cinedex.functions import wikitext as W
+from cinedex.operators.extract import with_crew
 
 
 def predecessors(revisions: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def credit_changes(revisions: DataFrame, roles=P.ROLES) -> DataFrame:
     Both revisions must pass the film test; crews are compared as sets.
     """
     texts = revisions.select("rev_id", "text").dropDuplicates(["rev_id"])
-    crews = texts.where(W.is_film(F.col("text"))).select("rev_id", W.crew_map(F.col("text"), roles).alias("crew"))
+    crews = with_crew(texts.where(W.is_film(F.col("text"))), roles=roles).select("rev_id", "crew")
     pairs = predecessors(revisions).where(F.col("prev_rev_id").isNotNull())
     new = crews.select("rev_id", F.col("crew").alias("new_crew"))
     old = crews.select(F.col("rev_id").alias("prev_rev_id"), F.col("crew").alias("old_crew"))
@@ -52,5 +53,6 @@ def credit_changes(revisions: DataFrame, roles=P.ROLES) -> DataFrame:
         n, o = F.array_distinct(F.col("new_crew")[role]), F.array_distinct(F.col("old_crew")[role])
         changes.append(tagged(F.array_except(n, o), role, "added"))
         changes.append(tagged(F.array_except(o, n), role, "removed"))
-    rows = both.select("page_id", "rev_id", F.explode(F.flatten(F.array(*changes))).alias("c"))
+    rows = both.select("page_id", "rev_id", F.explode_outer(F.flatten(F.array(*changes))).alias("c"))
+    rows = rows.where(F.col("c").isNotNull())
     return rows.select("page_id", "rev_id", "c.role", "c.person", "c.change")

@@ -58,7 +58,8 @@ def link_pairs(pages: DataFrame) -> DataFrame:
     films = pages.where(W.is_film(F.col("text")))
     targets = F.regexp_extract_all(F.col("text"), F.lit(LINK_PAIR), 1)
     labels = F.regexp_extract_all(F.col("text"), F.lit(LINK_PAIR), 2)
-    pairs = films.select(F.explode(F.arrays_zip(targets.alias("target"), labels.alias("label"))).alias("p"))
+    pairs = films.select(F.explode_outer(F.arrays_zip(targets.alias("target"), labels.alias("label"))).alias("p"))
+    pairs = pairs.where(F.col("p").isNotNull())
     return pairs.select(F.trim("p.target").alias("target"), F.trim("p.label").alias("label")).distinct()
 
 

@@ -78,7 +78,7 @@ def build_postings(docs: DataFrame, fields=P.SEARCH_FIELDS, unique_docs: bool =
         terms = F.array_distinct(value) if types[field].startswith("array") else F.array(value)
         entries.append(F.struct(F.lit(field).alias("field"), terms.alias("terms")))
     exploded = docs.select("doc_id", F.explode(F.array(*entries)).alias("e")).select(
-        F.col("e.field").alias("field"), F.explode("e.terms").alias("term"), "doc_id"
+        F.col("e.field").alias("field"), F.explode_outer("e.terms").alias("term"), "doc_id"
     )
     postings = exploded.where(F.col("term").isNotNull() & (F.col("term") != F.lit("")))
     return postings if unique_docs else postings.distinct()
@@ -121,30 +121,56 @@ def build_index(docs: DataFrame, fields=P.SEARCH_FIELDS, unique_docs: bool = Tru
     return KeywordIndex(docs.select("doc_id", *fields), postings, build_term_stats(postings))
 
 
-def save_index(index: KeywordIndex, path: str) -> None:
-    """Write documents, postings (by field, sorted by term) and statistics.
-
-    Each part replaces what is at its path.
-    """
-    index.docs.write.mode("overwrite").parquet(os.path.join(path, "docs"))
+def _write_postings(postings: DataFrame, path: str) -> None:
     # Range partitioning on (field, term, doc_id) keeps files sorted by term
     # for pruning, and splits a very common term across several files.
     (
-        index.postings.repartitionByRange("field", "term", "doc_id")
+        postings.repartitionByRange("field", "term", "doc_id")
         .sortWithinPartitions("field", "term", "doc_id")
         .write.mode("overwrite")
         .partitionBy("field")
-        .parquet(os.path.join(path, "postings"))
+        .parquet(path)
     )
+
+
+def _write_term_stats(term_stats: DataFrame, path: str) -> None:
     (
-        index.term_stats.repartitionByRange("field", "term")
+        term_stats.repartitionByRange("field", "term")
         .sortWithinPartitions("field", "term")
         .write.mode("overwrite")
         .partitionBy("field")
-        .parquet(os.path.join(path, "term_stats"))
+        .parquet(path)
     )
 
 
+def save_index(index: KeywordIndex, path: str) -> None:
+    """Write documents, postings (by field, sorted by term) and statistics.
+
+    Each part replaces what is at its path.
+    """
+    index.docs.write.mode("overwrite").parquet(os.path.join(path, "docs"))
+    _write_postings(index.postings, os.path.join(path, "postings"))
+    _write_term_stats(index.term_stats, os.path.join(path, "term_stats"))
+
+
+def build_and_save_index(
+    spark: SparkSession, docs: DataFrame, path: str, fields=P.SEARCH_FIELDS, unique_docs: bool = True
+) -> KeywordIndex:
+    """Build an index in stages, each reading the previous stage's files.
+
+    Documents are written first; postings are built from the written
+    documents and statistics from the written postings, so the (costly)
+    input of the documents is computed once, not once per part or per
+    sampling pass of the range partitioning.  Returns the reopened index.
+    """
+    docs.select("doc_id", *fields).write.mode("overwrite").parquet(os.path.join(path, "docs"))
+    stored_docs = spark.read.parquet(os.path.join(path, "docs"))
+    _write_postings(build_postings(stored_docs, fields, unique_docs), os.path.join(path, "postings"))
+    stored_postings = spark.read.parquet(os.path.join(path, "postings")).select("field", "term", "doc_id")
+    _write_term_stats(build_term_stats(stored_postings), os.path.join(path, "term_stats"))
+    return load_index(spark, path)
+
+
 def load_index(spark: SparkSession, path: str) -> KeywordIndex:
     """Reopen an index written by :func:`save_index`."""
     docs = spark.read.parquet(os.path.join(path, "docs"))

@@ -56,8 +56,8 @@ def miss_suggestions(lookups: DataFrame, directory: DataFrame, k: int = 3) -> Da
     """
     keyed = lookups.where(F.col("title").isNotNull()).select("lookup_id", F.lower("title").alias("request"))
     misses = keyed.join(directory, keyed.request == directory.title_key, "left_anti")
-    requests = misses.select("lookup_id", "request", F.explode(deletion_variants(F.col("request"))).alias("v"))
-    keys = directory.select("title_key", F.explode(deletion_variants(F.col("title_key"))).alias("v"))
+    requests = misses.select("lookup_id", "request", F.explode_outer(deletion_variants(F.col("request"))).alias("v"))
+    keys = directory.select("title_key", F.explode_outer(deletion_variants(F.col("title_key"))).alias("v"))
     candidates = requests.join(keys, "v").select("lookup_id", "request", "title_key").distinct()
     pairs = candidates.select(
         "lookup_id", "title_key", F.levenshtein("request", "title_key", SUGGESTION_EDITS).alias("edits")

@@ -51,6 +51,18 @@ def films(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.extract_films(current_pages(spark, tables_dir))
 
 
+def stored_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films written once to the work folder and read back.
+
+    Jobs that derive several tables from the films read this copy, so the
+    extraction runs once and the lineage of each derived table starts at
+    the written files.
+    """
+    path = fresh_dir(spark, "films")
+    films(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.film_credits(films(spark, tables_dir))
 
@@ -65,9 +77,7 @@ def search_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def film_index(spark: SparkSession, tables_dir: str) -> I.KeywordIndex:
     """The keyword index of the films, built, saved and reopened."""
-    path = fresh_dir(spark, "film-index")
-    I.save_index(I.build_index(search_docs(spark, tables_dir)), path)
-    return I.load_index(spark, path)
+    return I.build_and_save_index(spark, search_docs(spark, tables_dir), fresh_dir(spark, "film-index"))
 
 
 def most_credited(spark: SparkSession, tables_dir: str, role: str | None = None) -> str | None:
@@ -167,7 +177,7 @@ def top_people_per_role(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 
 
 def director_cast_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    extracted = films(spark, tables_dir)
+    extracted = stored_films(spark, tables_dir)
     return ST.director_cast_pairs(X.film_credits(extracted), X.cast_rows(extracted))
 
 
@@ -197,7 +207,7 @@ def approx_text_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def person_filmography(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """Every crew credit and cast mention of one person, exact name."""
-    extracted = films(spark, tables_dir)
+    extracted = stored_films(spark, tables_dir)
     who = (name.strip(" ") if name is not None else None) or most_credited(spark, tables_dir)
     titles = extracted.select("page_id", "title")
     crew = X.film_credits(extracted).where(F.col("person") == F.lit(who)).select(
@@ -210,12 +220,12 @@ def person_filmography(spark: SparkSession, tables_dir: str, name: str | None =
 
 
 def collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    extracted = films(spark, tables_dir)
+    extracted = stored_films(spark, tables_dir)
     return G.connected_components(G.film_person_edges(X.film_credits(extracted), X.cast_rows(extracted)))
 
 
 def separation_degrees(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:
-    extracted = films(spark, tables_dir)
+    extracted = stored_films(spark, tables_dir)
     who = start if start is not None else most_credited(spark, tables_dir)
     return G.separation_degrees(G.film_person_edges(X.film_credits(extracted), X.cast_rows(extracted)), who)
 
@@ -254,13 +264,17 @@ def term_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.term_scores(film_index(spark, tables_dir).term_stats)
 
 
-def _top_director(spark, tables_dir):
-    return most_credited(spark, tables_dir, "director") or ""
+def top_term(index: I.KeywordIndex, field: str = "director") -> str:
+    """The term of ``field`` held by the most documents; ties by term."""
+    best = (
+        index.term_stats.where(F.col("field") == F.lit(field)).orderBy(F.desc("df"), "term").select("term").first()
+    )
+    return best["term"] if best else ""
 
 
 def term_search(spark: SparkSession, tables_dir: str, field: str = "director", value: str | None = None) -> DataFrame:
     index = film_index(spark, tables_dir)
-    value = value if value is not None else _top_director(spark, tables_dir)
+    value = value if value is not None else top_term(index, field)
     return S.top_k(S.match_term(index, field, value))
 
 
@@ -277,7 +291,7 @@ def fuzzy_search(
 ) -> DataFrame:
     index = film_index(spark, tables_dir)
     if value is None:
-        top = _top_director(spark, tables_dir)
+        top = top_term(index, field)
         value = top[:-1] + ("x" if not top.endswith("x") else "y")
     return S.top_k(S.match_fuzzy(index, field, value, max_edits))
 
@@ -299,7 +313,7 @@ def boolean_search(spark: SparkSession, tables_dir: str, query: S.BooleanQuery |
     """Default query: must direct the top director, should a 'the *' title, not a 1-edit miss."""
     index = film_index(spark, tables_dir)
     if query is None:
-        top = _top_director(spark, tables_dir)
+        top = top_term(index, "director")
         query = S.BooleanQuery(
             must=[S.Clause("term", "director", top)],
             should=[S.Clause("wildcard", "title", "the *", boost=2.0), S.Clause("all", boost=0.5)],
@@ -311,7 +325,7 @@ def boolean_search(spark: SparkSession, tables_dir: str, query: S.BooleanQuery |
 def director_filmography(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """The films a person directed, best 50, with stored fields."""
     index = film_index(spark, tables_dir)
-    who = name if name is not None else _top_director(spark, tables_dir)
+    who = name if name is not None else top_term(index, "director")
     return S.search(index, S.Clause("term", "director", who))
 
 
@@ -355,7 +369,7 @@ def title_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def title_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    extracted = films(spark, tables_dir)
+    extracted = stored_films(spark, tables_dir)
     lookups = R.read_table(spark, tables_dir, "title_lookups")
     return L.lookup_titles(lookups, CR.title_directory(extracted), X.film_credits(extracted))
 
@@ -370,7 +384,7 @@ def lookup_miss_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def credit_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the credit report and title directory; return the report blocks."""
-    return export_credit_report(spark, films(spark, tables_dir))[0]
+    return export_credit_report(spark, stored_films(spark, tables_dir))[0]
 
 
 def export_credit_report(spark: SparkSession, extracted: DataFrame):
@@ -384,7 +398,7 @@ def export_credit_report(spark: SparkSession, extracted: DataFrame):
 
 def credit_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the report, then read it back as typed rows."""
-    _, out = export_credit_report(spark, films(spark, tables_dir))
+    _, out = export_credit_report(spark, stored_films(spark, tables_dir))
     return CR.read_credit_report(spark, os.path.join(out, "report"))
 
 
