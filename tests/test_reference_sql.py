@@ -3,6 +3,7 @@
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from cinedex.plans import jobs
@@ -21,10 +22,29 @@ CASES = {
     "duplicate_title_keys": (jobs.duplicate_title_keys, SQL.DUPLICATE_TITLE_KEYS_SQL),
     "remake_groups": (jobs.remake_groups, SQL.REMAKE_GROUPS_SQL),
     "unpack_parsed_records": (jobs.unpack_parsed_records, SQL.UNPACK_PARSED_RECORDS_SQL),
+    "film_credits": (jobs.film_credits, SQL.FILM_CREDITS_SQL),
+    "inline_credits": (jobs.inline_credits, SQL.INLINE_CREDITS_SQL),
+    "plainlist_credits": (jobs.plainlist_credits, SQL.PLAINLIST_CREDITS_SQL),
+    "person_credit_counts": (jobs.person_credit_counts, SQL.PERSON_CREDIT_COUNTS_SQL),
+    "top_people_per_role": (jobs.top_people_per_role, SQL.TOP_PEOPLE_PER_ROLE_SQL),
+    "role_fill_rates": (jobs.role_fill_rates, SQL.ROLE_FILL_RATES_SQL),
+    "director_cast_pairs": (jobs.director_cast_pairs, SQL.DIRECTOR_CAST_PAIRS_SQL),
+    "film_extraction_audit": (jobs.film_extraction_audit, SQL.FILM_EXTRACTION_AUDIT_SQL),
+    "infobox_blocks": (jobs.infobox_blocks, SQL.INFOBOX_BLOCKS_SQL),
+    "search_docs": (jobs.search_docs_job, SQL.SEARCH_DOCS_SQL),
+    "films_to_index": (jobs.films_to_index, SQL.FILMS_TO_INDEX_SQL),
+    "term_stats": (jobs.term_stats, SQL.TERM_STATS_SQL),
+    "term_scores": (jobs.term_scores, SQL.TERM_SCORES_SQL),
+    "credit_report_export": (jobs.credit_report_export, SQL.CREDIT_REPORT_EXPORT_SQL),
+    "title_lookup_job": (jobs.title_lookup_job, SQL.TITLE_LOOKUP_JOB_SQL),
 }
 
 
 def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, float) and v != v:
+        return None
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, float):
