@@ -51,6 +51,33 @@ def top_people_per_role(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("role", F.col("rank").cast("int"), "person", "n_films")
 
 
+def role_co_credits(credits: DataFrame, roles=P.ROLES) -> DataFrame:
+    """People credited in two different crew roles on the same film.
+
+    One row per ``(person, role_a, role_b)``, ``role_a`` before ``role_b`` in
+    role order, with the number of films crediting the person in both.  Each
+    (film, person) is first reduced to one flag per role by an aggregation
+    computed partially before its shuffle; the pairs come from that fixed set
+    of flags, so repeated credits add no pairing work and no group is
+    gathered into one task.
+    """
+    named = credits.where(F.col("person").isNotNull())
+    flags = named.groupBy("page_id", "person").agg(
+        *[F.bool_or(F.col("role") == F.lit(r)).alias(r) for r in roles]
+    )
+    pairs = F.array(
+        *[
+            F.when(F.col(a) & F.col(b), F.struct(F.lit(a).alias("role_a"), F.lit(b).alias("role_b")))
+            for i, a in enumerate(roles)
+            for b in roles[i + 1 :]
+        ]
+    )
+    both = flags.select("person", F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("pair"))
+    return both.groupBy("person", F.col("pair.role_a").alias("role_a"), F.col("pair.role_b").alias("role_b")).agg(
+        F.count(F.lit(1)).alias("n_films")
+    )
+
+
 def director_cast_pairs(credits: DataFrame, cast: DataFrame, min_films: int = 2) -> DataFrame:
     """(director, actor) pairs sharing at least ``min_films`` distinct films.
 

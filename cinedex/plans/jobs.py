@@ -181,6 +181,11 @@ def director_cast_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.director_cast_pairs(X.film_credits(extracted), X.cast_rows(extracted))
 
 
+def role_co_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People credited in two crew roles on one film (director and writer, say), per role pair."""
+    return ST.role_co_credits(credits(spark, tables_dir))
+
+
 def role_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.role_fill_rates(films(spark, tables_dir))
 

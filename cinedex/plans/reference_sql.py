@@ -228,6 +228,17 @@ GROUP BY director, actor HAVING count(*) >= 2
 """
 )
 
+ROLE_CO_CREDITS_SQL = (
+    "WITH "
+    + _CREDITS
+    + """,
+d AS (SELECT DISTINCT c.page_id, c.person, c.role, r.role_no FROM credits c JOIN roles r USING (role))
+SELECT a.person, a.role AS role_a, b.role AS role_b, count(*) AS n_films
+FROM d a JOIN d b ON a.page_id = b.page_id AND a.person = b.person AND a.role_no < b.role_no
+GROUP BY a.person, a.role, b.role
+"""
+)
+
 FILM_EXTRACTION_AUDIT_SQL = (
     "WITH "
     + _CREDITS

@@ -29,6 +29,7 @@ CASES = {
     "top_people_per_role": (jobs.top_people_per_role, SQL.TOP_PEOPLE_PER_ROLE_SQL),
     "role_fill_rates": (jobs.role_fill_rates, SQL.ROLE_FILL_RATES_SQL),
     "director_cast_pairs": (jobs.director_cast_pairs, SQL.DIRECTOR_CAST_PAIRS_SQL),
+    "role_co_credits": (jobs.role_co_credits, SQL.ROLE_CO_CREDITS_SQL),
     "film_extraction_audit": (jobs.film_extraction_audit, SQL.FILM_EXTRACTION_AUDIT_SQL),
     "infobox_blocks": (jobs.infobox_blocks, SQL.INFOBOX_BLOCKS_SQL),
     "search_docs": (jobs.search_docs_job, SQL.SEARCH_DOCS_SQL),
