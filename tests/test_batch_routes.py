@@ -14,7 +14,7 @@ from cinedex.operators import index as I
 
 TITLES = [
     "a", "ab", "abc", "abd", "ba", "a*b", "a?b", "aab", "night harbor", "nïght harbor",
-    "night harbour", "knight harbor", "harbor", "harbor", "x" * 30, "xy" * 12, "night\nharbor",
+    "night harbour", "knight harbor", "harbor", "harbor", "x" * 30, "xy" * 12, "night\nharbor", "x" * 46,
     "the night", "the nights", "be", "bé", "zz",
 ]
 WILDCARDS = [
@@ -24,7 +24,7 @@ WILDCARDS = [
 FUZZY = [
     ("a", 1), ("b", 2), ("ab", 1), ("ba", 0), ("abd", 2), ("night harbour", 1), ("nigth harbor", 2),
     ("knight harbor", 1), ("x" * 29, 2), ("xy" * 11, 2), ("harbr", 1), ("haror", 2), ("be", 1),
-    ("bë", 1), ("the nigh", 2), ("zzz", 1), ("qqqq", 2), ("", 0),
+    ("bë", 1), ("the nigh", 2), ("zzz", 1), ("qqqq", 2), ("", 0), ("x" * 45, 1), ("x" * 44, 2),
 ]
 
 
