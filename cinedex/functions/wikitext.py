@@ -82,11 +82,21 @@ def plainlist_names(clean_block: Column, role: str) -> Column:
 
 
 def cast_mentions(text: Column) -> Column:
-    """Array of (actor, character) for every "First Last as First Last"."""
+    """Array of (actor, character) for every "First Last as First Last".
+
+    The page is scanned once for whole mentions; each is then split at its
+    first " as ", which is always the separator because a name word starts
+    with a capital letter.
+    """
     flat = F.regexp_replace(text, P.NON_ALNUM, " ")
-    actors = F.regexp_extract_all(flat, F.lit(P.MENTION), 1)
-    characters = F.regexp_extract_all(flat, F.lit(P.MENTION), 2)
-    return F.arrays_zip(actors.alias("actor"), characters.alias("character"))
+    mentions = F.regexp_extract_all(flat, F.lit(P.MENTION), 0)
+    return F.transform(
+        mentions,
+        lambda m: F.struct(
+            F.substring_index(m, " as ", 1).alias("actor"),
+            F.substring(m, F.length(F.substring_index(m, " as ", 1)) + 5, 1 << 30).alias("character"),
+        ),
+    )
 
 
 def _section_character(rest: Column) -> Column:
