@@ -27,11 +27,13 @@ def film_person_edges(credits: DataFrame, cast: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each person with the smallest person name of its component.
 
-    Labels start as the person's own name and alternate between films (the
-    smallest label of their people) and people (the smallest label of their
-    films) until no label changes.  Every minimum is aggregated partially
-    before its shuffle, so a person in very many films costs one row per map
-    task.
+    Labels start as the person's own name.  Each round, films take the
+    smallest label of their people and people the smallest label of their
+    films; then every person also looks up the label of its label, which
+    lies in the same component (pointer jumping), so a long chain settles
+    in far fewer rounds than its length.  Rounds end when no label changes.
+    Every minimum is aggregated partially before its shuffle, so a person
+    in very many films costs one row per map task.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -39,9 +41,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.select("person").distinct().select("person", F.col("person").alias("component")).checkpoint()
     for _ in range(MAX_ROUNDS):
         film_label = edges.join(labels, "person").groupBy("page_id").agg(F.min("component").alias("component"))
-        new_labels = (
-            edges.join(film_label, "page_id").groupBy("person").agg(F.min("component").alias("component")).checkpoint()
-        )
+        spread = edges.join(film_label, "page_id").groupBy("person").agg(F.min("component").alias("component"))
+        jumped = spread.alias("p").join(spread.alias("l"), F.col("p.component") == F.col("l.person"), "left")
+        new_labels = jumped.select(
+            F.col("p.person").alias("person"),
+            F.least(F.col("p.component"), F.coalesce(F.col("l.component"), F.col("p.component"))).alias("component"),
+        ).checkpoint()
         changed = new_labels.alias("n").join(labels.alias("o"), "person").where(
             F.col("n.component") != F.col("o.component")
         ).limit(1).count()

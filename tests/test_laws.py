@@ -93,3 +93,34 @@ def test_components_match_a_brute_force_union_find(spark):
     degrees = {r.person: r.degree for r in G.separation_degrees(edges, "a").collect()}
     assert degrees == {"a": 0, "b": 1, "c": 2}
     assert G.separation_degrees(edges, "nobody").count() == 0
+
+
+def test_components_of_a_long_chain_and_random_graphs(spark):
+    import random
+
+    def union_find(edges):
+        parent = {}
+
+        def find(x):
+            while parent.setdefault(x, x) != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        by_film = {}
+        for page_id, person in edges:
+            by_film.setdefault(page_id, []).append(person)
+            find(person)
+        for people in by_film.values():
+            for other in people[1:]:
+                a, b = find(people[0]), find(other)
+                parent[max(a, b)] = min(a, b)
+        return {p: min(q for q in parent if find(q) == find(p)) for p in parent}
+
+    chain = [(i, f"p{j:03d}") for i in range(60) for j in (i, i + 1)][::-1]
+    rng = random.Random(7)
+    scattered = [(rng.randrange(40), f"q{rng.randrange(70):02d}") for _ in range(90)]
+    for rows in (chain, scattered):
+        edges = spark.createDataFrame(rows, "page_id long, person string")
+        got = {r.person: r.component for r in G.connected_components(edges).collect()}
+        assert got == union_find(rows)
