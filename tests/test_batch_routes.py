@@ -21,6 +21,11 @@ WILDCARDS = [
     "*", "**", "a*", "ab*", "*b", "*arb*", "a?b", "a*b", "night*", "n?ght*", "*harbor", "nïght*",
     "abc", "???", "x*x", "*a*b*", "the *", "th?", "b?", "*\n*", "zz*", "q*",
 ]
+# Regexes whose meaning Java and Python share, with literal starts of every kind.
+REGEXES = [
+    "ab.*", "night h.*", "a[bc]d?", "ab?c", "abc+", "ab{2}", "a{2}b", "x{30}", "the night|be", "(?i)NIGHT.*",
+    "a.b", "zz", "harbo[u]?r", "ab*", "the nights?", "kn.*", "x+", "th.*s", "nïght.*", "b[eé]",
+]
 FUZZY = [
     ("a", 1), ("b", 2), ("ab", 1), ("ba", 0), ("abd", 2), ("night harbour", 1), ("nigth harbor", 2),
     ("knight harbor", 1), ("x" * 29, 2), ("xy" * 11, 2), ("harbr", 1), ("haror", 2), ("be", 1),
@@ -52,6 +57,8 @@ def expected(requests):
         for doc_id, title in enumerate(TITLES, 1):
             if kind == "wildcard" and wildcard_matches(value, title):
                 hits[doc_id] = 1.0
+            elif kind == "regex" and re.fullmatch(value, title) is not None:
+                hits[doc_id] = 1.0
             elif kind == "fuzzy" and levenshtein(value, title) <= edits:
                 hits[doc_id] = round(1.0 / (1 + levenshtein(value, title)), 6)
         if hits:
@@ -68,6 +75,7 @@ def corpus(spark):
     )
     plain = [(q, "wildcard", w, None) for q, w in enumerate(WILDCARDS, 1)]
     plain += [(100 + q, "fuzzy", v, e) for q, (v, e) in enumerate(FUZZY, 1)]
+    plain += [(200 + q, "regex", r, None) for q, r in enumerate(REGEXES, 1)]
     rows = [(q, 0, "title", kind, v, None, None, None, e, "should", None) for q, kind, v, e in plain]
     requests = spark.createDataFrame(
         rows,
