@@ -35,13 +35,34 @@ def credit_changes(revisions: DataFrame, roles=P.ROLES) -> DataFrame:
     """Names added or removed per role by each film revision against its predecessor.
 
     Both revisions must pass the film test; crews are compared as sets.
+    Each revision's crew is extracted once: every (revision, predecessor)
+    pair asks for its two crews as two rows of one join, and the two are
+    brought together again per pair.
     """
     texts = revisions.select("rev_id", "text").dropDuplicates(["rev_id"])
     crews = with_crew(texts.where(W.is_film(F.col("text"))), roles=roles).select("rev_id", "crew")
     pairs = predecessors(revisions).where(F.col("prev_rev_id").isNotNull())
-    new = crews.select("rev_id", F.col("crew").alias("new_crew"))
-    old = crews.select(F.col("rev_id").alias("prev_rev_id"), F.col("crew").alias("old_crew"))
-    both = pairs.join(new, "rev_id").join(old, "prev_rev_id")
+    sides = pairs.select(
+        "page_id",
+        F.col("rev_id").alias("pair"),
+        F.explode(
+            F.array(
+                F.struct(F.col("rev_id").alias("member"), F.lit(True).alias("is_new")),
+                F.struct(F.col("prev_rev_id").alias("member"), F.lit(False).alias("is_new")),
+            )
+        ).alias("side"),
+    ).select("page_id", "pair", F.col("side.member").alias("rev_id"), F.col("side.is_new").alias("is_new"))
+    is_new = F.col("is_new")
+    both = (
+        sides.join(crews, "rev_id")
+        .groupBy("page_id", "pair")
+        .agg(
+            F.first(F.when(is_new, F.col("crew")), ignorenulls=True).alias("new_crew"),
+            F.first(F.when(~is_new, F.col("crew")), ignorenulls=True).alias("old_crew"),
+        )
+        .where(F.col("new_crew").isNotNull() & F.col("old_crew").isNotNull())
+        .withColumnRenamed("pair", "rev_id")
+    )
 
     def tagged(names, role: str, change: str):
         return F.transform(
