@@ -2,12 +2,47 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinedex.llm import exact_dedup, simhash
+from cinedex.llm import chat, decontamination, exact_dedup, html_text, language, lm_scoring, packing, quality, simhash
 from cinedex.llm.common import table
 
 
+def word_tokenizer() -> str:
+    """Path of the lower-case word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", html_text.page_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, by a model that a fixed quarter of them did not train."""
+    docs = table(spark, folder, "documents")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = language.fit_languages(docs.where("not held_out"))
+    found = docs.select("doc_id", "held_out", model.predict("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> quality.QualityModel:
+    """Model of the documents labelled as good and not toxic."""
+    trusted = table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    return quality.fit_quality(docs.join(trusted, "doc_id"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document and whether it is within its language's limit."""
+    docs = table(spark, folder, "documents")
+    return quality_model(spark, folder, docs).score(docs).select("doc_id", "lang", "quality.*")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays for its text."""
     return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
@@ -16,3 +51,23 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint and group of near duplicates."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of token sequences."""
+    return packing.pack(table(spark, folder, "documents"), word_tokenizer())
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains."""
+    return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of conversations, read back from their formatted text."""
+    return chat.conversation_digests(chat.format_conversations(turns))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Stupid-backoff score of every document under the counts of the others."""
+    return lm_scoring.stupid_backoff(table(spark, folder, "documents"))
