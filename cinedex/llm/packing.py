@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 MARK = "\x01"
 WORDS_AT_ONCE = 2000
-WORDS_KEPT = 800_000
+WORDS_KEPT = 1_500_000
 STOP = re.compile(r"(?<=[a-zß-öø-ÿ])([.,])(?=\s|\Z)")
 POOL = 512
 
@@ -51,7 +52,7 @@ class WordEncoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
@@ -73,6 +74,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps its words from task to task."""
+    return WordEncoder(path)
+
+
 class Packer:
     """Places pieces of examples into sequences under three limits at once.
 
@@ -190,7 +197,7 @@ def pack(
     limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
