@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinedex.llm import chat, decontamination, exact_dedup, html_text, language, lm_scoring, packing, quality, simhash
+from cinedex.llm import chat, decontamination, exact_dedup, html_text, language, lm_scoring, packing, passages, quality, simhash
 from cinedex.llm.common import table
 
 
@@ -71,3 +71,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Stupid-backoff score of every document under the counts of the others."""
     return lm_scoring.stupid_backoff(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that several documents share."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
