@@ -62,7 +62,7 @@ NON_ALNUM = r"[^A-Za-z0-9]+"
 
 # The cast section: the lines after a "== Cast ==" heading up to the first
 # empty line.  Group 1 starts with the heading's line break.
-CAST_SECTION = r"(?imd)^[ \t]*==(?: cast |cast)==[ \t]*$((?:\n[^\n]+)*)"
+CAST_SECTION = r"(?imd)^[ \t]*==(?: cast |cast)==[ \t]*$((?:\n[^\n]+)*+)"
 
 # The alphabet of the digest variant: everything else becomes one space.
 CLEAN = r"[^a-z0-9|()*=]+"

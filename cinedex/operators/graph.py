@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from cinedex.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 10_000
-
 
 def film_person_edges(credits: DataFrame, cast: DataFrame) -> DataFrame:
     """Distinct (page_id, person) edges from crew names and cast actors."""
@@ -39,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("person").distinct().select("person", F.col("person").alias("component")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         film_label = edges.join(labels, "person").groupBy("page_id").agg(F.min("component").alias("component"))
         spread = edges.join(film_label, "page_id").groupBy("person").agg(F.min("component").alias("component"))
         jumped = spread.alias("p").join(spread.alias("l"), F.col("p.component") == F.col("l.person"), "left")
@@ -70,7 +68,7 @@ def separation_degrees(edges: DataFrame, start: str) -> DataFrame:
     seen_films = spark.createDataFrame([], "page_id long")
     frontier = visited.select("person")
     degree = 0
-    while degree < MAX_ROUNDS:
+    while True:
         films = edges.join(frontier, "person").select("page_id").distinct().join(seen_films, "page_id", "left_anti")
         films = films.checkpoint()
         if films.limit(1).count() == 0:

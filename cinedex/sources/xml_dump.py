@@ -21,7 +21,7 @@ PAGE_SCHEMA = (
     "revision array<struct<"
     "id:string, parentid:string, timestamp:string, "
     "contributor:struct<username:string, ip:string, id:string>, "
-    "minor:string, text:struct<_VALUE:string>>>, "
+    "minor:string, text:string>>, "
     "_corrupt_record string"
 )
 
@@ -47,11 +47,12 @@ def read_dump_records(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("offset_key"),
         F.col("value").alias("chunk"),
     )
-    start = F.instr(F.col("chunk"), "<page>")
-    tail = F.col("chunk").contains("</mediawiki>")
-    body = F.substring(F.col("chunk"), start, 1 << 30)
-    xml = F.when(tail, F.regexp_replace(body, r"\s*</mediawiki>\s*$", "")).otherwise(F.concat(body, F.lit(PAGE_END)))
-    return records.where(start > 0).select("dump_name", "offset_key", xml.alias("xml"))
+    # Only the last page of a chunk ended at the separator; those before it were cut off.
+    parts = F.split("chunk", "(?=<page>)")
+    pages = records.select("dump_name", "offset_key", F.size(parts).alias("n"), F.posexplode(parts).alias("pos", "part"))
+    whole = (F.col("pos") == F.col("n") - 1) & ~F.col("part").contains("</mediawiki>")
+    xml = F.when(whole, F.concat("part", F.lit(PAGE_END))).otherwise(F.regexp_replace("part", r"\s*</mediawiki>\s*$", ""))
+    return pages.where(F.col("part").startswith("<page>")).select("dump_name", "offset_key", xml.alias("xml"))
 
 
 def _parse(xml: Column) -> Column:
@@ -83,7 +84,7 @@ def parse_page_records(records: DataFrame, keys=("dump_name", "seq")) -> DataFra
 
 def _revision_text(rev: Column) -> Column:
     """Decoded text of a revision; a self-closing or empty element gives ''."""
-    return F.when(rev["text"].isNotNull(), F.coalesce(rev["text"]["_VALUE"], F.lit("")))
+    return rev["text"]
 
 
 def dump_pages(parsed: DataFrame, keys=("dump_name", "seq")) -> DataFrame:

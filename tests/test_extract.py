@@ -152,3 +152,8 @@ def test_extraction_plan_has_no_python_and_no_shuffle(spark):
     plan = films._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_cast_section_of_many_lines(spark):
+    text = "{{Infobox film\n}}\n==cast==\n" + "* Ada Hale as Mara Quinn\n" * 100_000
+    assert X.cast_section(pages_df(spark, [(1, "T", text)])).count() == 100_000

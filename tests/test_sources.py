@@ -121,3 +121,16 @@ def test_title_directory(spark, tmp_path):
     CR.save_title_directory(CR.title_directory(films), path)
     directory = {r.title_key: r.page_id for r in CR.load_title_directory(spark, path).collect()}
     assert directory == {"harbor": 2, "harbor (1999 film)": 3}
+
+
+def test_page_after_a_cut_off_page_and_white_space_text(spark, tmp_path):
+    # A deliberately broken dump: page 1 stops mid-way.
+    path = tmp_path / "broken.xml"
+    path.write_text(
+        "<mediawiki>\n<page><title>Cut</title><id>1</id><revision><text>abc\n"
+        "<page><title>Good</title><id>2</id><revision><text> \n </text></revision></page>\n</mediawiki>\n"
+    )
+    keys = ("dump_name", "offset_key")
+    parsed = XD.parse_page_records(XD.read_dump_records(spark, str(path)), keys)
+    assert [(r.page_id, r.text) for r in XD.dump_pages(parsed, keys).collect()] == [(2, " \n ")]
+    assert parsed.where(~F.col("ok")).count() == 1
