@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cinedex.llm.common import saved
 
 BACKOFF = 0.4
-SHARD_BITS = 10
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,7 +50,7 @@ def ngrams(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.nd
     return sizes, text_no
 
 
-def _counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _counts(batches: Iterator[pa.RecordBatch], order: int, bits: int) -> Iterator[pa.RecordBatch]:
     """The distinct n-grams of each block of documents with their counts, cut into hash ranges."""
     held: dict[int, list] = {}
     for batch in batches:
@@ -59,7 +58,7 @@ def _counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Record
             held.setdefault(block, []).append(text)
     for block, texts in held.items():
         grams, n = np.unique(np.concatenate(ngrams(texts, order)[0]), return_counts=True)
-        cuts = np.searchsorted(grams, np.arange(1, 1 << SHARD_BITS).astype(np.uint64) << np.uint64(64 - SHARD_BITS))
+        cuts = np.searchsorted(grams, np.arange(1, 1 << bits).astype(np.uint64) << np.uint64(64 - bits))
         rows = [
             (shard, block, _packed(np.diff(g, prepend=g[:1] * 0)), _packed(k.astype(np.uint32)))
             for shard, (g, k) in enumerate(zip(np.split(grams, cuts), np.split(n, cuts)))
@@ -122,7 +121,7 @@ def stupid_backoff(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Documents are dealt into ``blocks`` (by default twice the shuffle
     partitions).  Each block sends its distinct n-grams with their counts to
-    tables cut by hash; the tables join the blocks' counts and answer each
+    tables cut by hash into about as many parts as there are blocks; the tables join the blocks' counts and answer each
     block once, which then sums per document.  So an n-gram in every document
     is one row per block.  A task holds one block or one table part, whose
     sizes follow from the number of shuffle partitions.
@@ -135,7 +134,7 @@ def stupid_backoff(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     dealt = docs.select(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"), F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")
     ).repartition(blocks, "block")
-    counts = dealt.mapInArrow(lambda b: _counts(b, order), "shard int, block long, grams binary, n binary")
+    counts = dealt.mapInArrow(lambda b: _counts(b, order, (blocks - 1).bit_length()), "shard int, block long, grams binary, n binary")
     others = counts.repartition("shard").mapInArrow(_elsewhere, "shard int, block long, others binary")
     scored = saved(
         dealt.groupBy("block")
