@@ -33,7 +33,10 @@ XML_OPTIONS = {
 
 
 def read_dump_records(spark: SparkSession, path: str) -> DataFrame:
-    """Page records of XML dump files: ``dump_name`` (the file), ``offset_key``, ``xml``.
+    """Page records of XML dump files: ``dump_name``, ``offset_key``, ``xml``.
+
+    The dump name is the value of a ``dump_name=`` folder if the files lie in
+    such folders, else the file's name without ``.xml``.
 
     Each record is one ``<page>`` element with its closing tag restored.  The
     file header before the first page and the closing ``</mediawiki>`` are
@@ -42,8 +45,10 @@ def read_dump_records(spark: SparkSession, path: str) -> DataFrame:
     in its file.
     """
     raw = spark.read.option("lineSep", PAGE_END).text(path)
+    file_name = F.url_decode(F.replace(F.substring_index(F.input_file_name(), "/", -1), F.lit("+"), F.lit("%2B")))
+    dump_name = F.col("dump_name").cast("string") if "dump_name" in raw.columns else F.regexp_replace(file_name, r"\.xml$", "")
     records = raw.select(
-        F.input_file_name().alias("dump_name"),
+        dump_name.alias("dump_name"),
         F.monotonically_increasing_id().alias("offset_key"),
         F.col("value").alias("chunk"),
     )
