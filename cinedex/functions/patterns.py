@@ -55,6 +55,12 @@ BREAK = r"(?i)<br */?>|\n"
 # else the target).
 LINK = r"\[\[(?:[^\[\]|]*\|)?([^\[\]]*)\]\]"
 
+# A wiki link with a label of its own; group 1 is the target, group 2 the label.
+PIPED_LINK = r"\[\[([^\[\]|]*)\|([^\[\]]*)\]\]"
+
+# A redirect page; group 1 is the title it leads to.
+REDIRECT = r"(?i)^ *#redirect *\[\[([^\[\]|#]*)[^\[\]]*\]\]"
+
 # A cast mention "First Last as First Last" in text reduced to letters,
 # digits and single spaces; group 1 is the actor, group 2 the character.
 MENTION = r"([A-Z][A-Za-z]* [A-Z][A-Za-z]*) as ([A-Z][A-Za-z]* [A-Z][A-Za-z]*)"

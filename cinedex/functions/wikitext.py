@@ -50,10 +50,13 @@ def _piece_names(piece: Column) -> Column:
     return F.when(F.size(labels) > 0, labels).otherwise(bare)
 
 
+def _pieces(values: Column, breaks: str) -> Column:
+    return F.flatten(F.transform(values, lambda v: F.split(v, breaks)))
+
+
 def names_from_values(values: Column, breaks: str) -> Column:
     """Split credit values at ``breaks``, read names, trim and drop blanks."""
-    pieces = F.flatten(F.transform(values, lambda v: F.split(v, breaks)))
-    names = F.flatten(F.transform(pieces, _piece_names))
+    names = F.flatten(F.transform(_pieces(values, breaks), _piece_names))
     return F.filter(F.transform(names, lambda n: F.trim(n)), lambda n: n != F.lit(""))
 
 
@@ -74,11 +77,27 @@ def inline_names(clean_block: Column, role: str) -> Column:
     return names_from_values(F.transform(pairs, lambda p: p["value"]), P.BREAK_TAG)
 
 
+def _plainlist_bodies(clean_block: Column, role: str) -> Column:
+    return F.regexp_extract_all(clean_block, F.lit(P.PLAINLIST_TEMPLATE.format(role=role)), 1)
+
+
 def plainlist_names(clean_block: Column, role: str) -> Column:
     """Names given as a multi-line plain list for a role, in page order."""
-    pattern = P.PLAINLIST_TEMPLATE.format(role=role)
-    bodies = F.regexp_extract_all(clean_block, F.lit(pattern), 1)
-    return names_from_values(bodies, P.BREAK)
+    return names_from_values(_plainlist_bodies(clean_block, role), P.BREAK)
+
+
+def credit_links(clean_block: Column) -> Column:
+    """Array of (target, label) for the links with a label that credits were read from."""
+    inline = _pieces(F.transform(inline_values(clean_block), lambda p: p["value"]), P.BREAK_TAG)
+    listed = F.concat(*[_plainlist_bodies(clean_block, role) for role in P.ROLES])
+
+    def links(piece: Column) -> Column:
+        targets = F.regexp_extract_all(piece, F.lit(P.PIPED_LINK), 1)
+        labels = F.regexp_extract_all(piece, F.lit(P.PIPED_LINK), 2)
+        return F.zip_with(targets, labels, lambda t, l: F.struct(F.trim(t).alias("target"), F.trim(l).alias("label")))
+
+    found = F.flatten(F.transform(F.concat(inline, _pieces(listed, P.BREAK)), links))
+    return F.filter(found, lambda l: l["label"] != F.lit(""))
 
 
 def cast_mentions(text: Column) -> Column:
@@ -149,6 +168,11 @@ def digest_block(text: Column) -> Column:
     return F.when(start > 0, F.array_join(kept, " "))
 
 
+def clean_text(text: Column) -> Column:
+    """Lower-cased text with all but ``a-z0-9|()*=`` reduced to single spaces."""
+    return F.regexp_replace(F.lower(text), P.CLEAN, " ")
+
+
 def digest(text: Column, roles=P.ROLES) -> Column:
     """One cleaned 'production info' string from the infobox fragments."""
     block = digest_block(text)
@@ -156,8 +180,7 @@ def digest(text: Column, roles=P.ROLES) -> Column:
     for role in roles:
         pattern = P.DIGEST_ROLE_TEMPLATE.format(role=role)
         parts.append(F.array_join(F.regexp_extract_all(block, F.lit(pattern), 0), ""))
-    raw = F.concat(F.lit("production info | "), *parts)
-    return F.regexp_replace(F.lower(raw), P.CLEAN, " ")
+    return clean_text(F.concat(F.lit("production info | "), *parts))
 
 
 def clean_title(title: Column) -> Column:

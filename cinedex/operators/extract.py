@@ -67,6 +67,11 @@ def extract_films(pages: DataFrame, roles=P.ROLES) -> DataFrame:
     )
 
 
+def drop_incomplete(rows: DataFrame) -> DataFrame:
+    """Rows without a NULL in any column."""
+    return rows.na.drop()
+
+
 # Rows are generated with the *_outer generators and empty results dropped
 # after: for the plain generators Spark infers a "size(array) > 0" filter and
 # pushes it below the projection that computes the array, evaluating the

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinedex.functions import patterns as P
+from cinedex.functions import wikitext as W
 from cinedex.operators import batch as B
 from cinedex.operators import extract as X
 from cinedex.operators import graph as G
@@ -26,6 +27,7 @@ from cinedex.operators import identity as ID
 from cinedex.operators import incremental as INC
 from cinedex.operators import index as I
 from cinedex.operators import lookup as L
+from cinedex.operators import redirects as RD
 from cinedex.operators import search as S
 from cinedex.operators import stats as ST
 from cinedex.session import ensure_checkpoint_dir, fresh_dir
@@ -235,14 +237,35 @@ def separation_degrees(spark: SparkSession, tables_dir: str, start: str | None =
     return G.separation_degrees(G.film_person_edges(X.film_credits(extracted), X.cast_rows(extracted)), who)
 
 
+def people_names(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Keyed names of all credits and the links they were read from, extracted once."""
+    path = fresh_dir(spark, "credited-people")
+    ID.credited_people(current_pages(spark, tables_dir)).write.parquet(path)
+    people = spark.read.parquet(path)
+    names = fresh_dir(spark, "people-names")
+    ID.keyed_names(people).write.parquet(names)
+    return spark.read.parquet(names), ID.credit_links(people)
+
+
 def person_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical name of every credited crew and cast name."""
+    """Canonical name of every credited name and link target."""
+    return ID.resolve_people(*people_names(spark, tables_dir))
+
+
+def person_alias_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two names judged the same person, with the rule that linked them."""
+    return ID.alias_pairs(*people_names(spark, tables_dir))
+
+
+def redirect_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page that every redirect page finally leads to."""
+    return RD.resolve_redirects(current_pages(spark, tables_dir))
+
+
+def clean_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and text of every current page as lower-case plain words."""
     pages = current_pages(spark, tables_dir)
-    extracted = X.extract_films(pages)
-    names = X.film_credits(extracted).select("person").unionByName(
-        X.cast_rows(extracted).select(F.col("actor").alias("person"))
-    )
-    return ID.resolve_people(names, pages)
+    return pages.select("page_id", *[W.clean_text(F.col(c)).alias(c) for c in ("title", "text")])
 
 
 def credit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,6 +381,11 @@ def batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.search_batch(film_index(spark, tables_dir), search_requests(spark, tables_dir))
 
 
+def search_demand_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms that searches ask for, with the number of documents that hold each."""
+    return B.search_demand(search_requests(spark, tables_dir), film_index(spark, tables_dir).term_stats)
+
+
 def hits_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = search_requests(spark, tables_dir)
     return B.hits_per_query(requests, B.search_batch(film_index(spark, tables_dir), requests))
@@ -421,6 +449,15 @@ def packed_records_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame
     return CSV.read_parsed_csv(spark, path)
 
 
+def clean_parsed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the usable packed records as CSV, the others beside it, and read the CSV back."""
+    records, rest = CSV.split_records(R.read_table(spark, tables_dir, "packed_films"))
+    path = fresh_dir(spark, "clean-csv")
+    CSV.write_parsed_csv(records, os.path.join(path, "records"))
+    rest.write.parquet(os.path.join(path, "quarantine"))
+    return CSV.read_parsed_csv(spark, os.path.join(path, "records"))
+
+
 def csv_documents(parsed: DataFrame) -> DataFrame:
     """Search documents of parsed CSV records, one per integer id.
 

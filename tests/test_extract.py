@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cinedex.functions import wikitext as W
 from cinedex.operators import extract as X
 from tests.conftest import pages_df
 
@@ -157,3 +158,10 @@ def test_extraction_plan_has_no_python_and_no_shuffle(spark):
 def test_cast_section_of_many_lines(spark):
     text = "{{Infobox film\n}}\n==cast==\n" + "* Ada Hale as Mara Quinn\n" * 100_000
     assert X.cast_section(pages_df(spark, [(1, "T", text)])).count() == 100_000
+
+
+def test_clean_text_keeps_plain_words_only(spark):
+    texts = [("Ámos [[Hale]]", " mos hale "), ("A\r\n\tb  (C)=*|9", "a b (c)=*|9"), ("?!", " "), ("", ""), (None, None)]
+    df = spark.createDataFrame(texts, "raw string, clean string")
+    cleaned = df.select(W.clean_text(F.col("raw")), "clean", W.clean_text(F.col("clean")))
+    assert all(r[0] == r[1] == r[2] for r in cleaned.collect())

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cinedex.operators import extract as X
+from cinedex.session import fresh_dir
 from cinedex.sources import credit_report as CR
 from cinedex.sources import parsed_csv as CSV
 from cinedex.sources import xml_dump as XD
@@ -134,3 +135,32 @@ def test_page_after_a_cut_off_page_and_white_space_text(spark, tmp_path):
     parsed = XD.parse_page_records(XD.read_dump_records(spark, str(path)), keys)
     assert [(r.page_id, r.text) for r in XD.dump_pages(parsed, keys).collect()] == [(2, " \n ")]
     assert parsed.where(~F.col("ok")).count() == 1
+
+
+def test_combined_csv_is_split_into_records_and_other_lines(spark):
+    rows = [
+        ("7", " A, \"b\" ", "[null, |movie cast|]"),
+        ("7", " A, \"b\" ", "[null, |movie cast|]"),
+        ("7", "other", "x\r\ny"),
+        ("007", "zeros", "x"),
+        ("8", "", "x"),
+        ("9", None, "x"),
+        ("id", "title", "text"),
+        ("1\n", "line break in the id", "x"),
+    ]
+    records, rest = CSV.split_records(spark.createDataFrame(rows, CSV.PARSED_SCHEMA))
+    path = fresh_dir(spark, "clean-csv")
+    CSV.write_parsed_csv(records, path)
+    assert sorted(map(tuple, CSV.read_parsed_csv(spark, path).collect())) == [rows[3], rows[0], rows[2]]
+    assert sorted(r.id for r in rest.collect()) == ["1\n", "id"]
+
+
+def test_later_dump_name_wins(spark, tmp_path):
+    page = "<mediawiki>\n<page><title>{0}</title><id>5</id><revision><id>1</id><text>{0}</text></revision></page>\n</mediawiki>"
+    for name in ("wiki-1", "wiki-1-b"):
+        (tmp_path / f"{name}.xml").write_text(page.format(name))
+    records = XD.read_dump_records(spark, str(tmp_path))
+    assert sorted(r.dump_name for r in records.collect()) == ["wiki-1", "wiki-1-b"]
+    keys = ("dump_name", "offset_key")
+    latest = XD.latest_page_per_id(XD.dump_pages(XD.parse_page_records(records, keys), keys), keys)
+    assert [r.title for r in latest.collect()] == ["wiki-1-b"]
