@@ -33,8 +33,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> quality.QualityModel:
     """Model of the documents labelled as good and not toxic."""
-    trusted = table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    return quality.fit_quality(docs.join(trusted, "doc_id"))
+    trusted = table(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return quality.fit_quality(docs, trusted)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

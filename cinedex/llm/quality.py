@@ -159,8 +159,32 @@ class QualityModel:
         return docs.withColumn("quality", judge(text_col, lang_col))
 
 
+def trusted_sample(docs: DataFrame, trusted: DataFrame | None, per_language: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """At most ``per_language`` trusted texts of each language: (lang, text, place), with place from 1.
+
+    The draw looks at ids and languages alone; only the drawn texts are moved.
+    """
+    named = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    named = named.where(F.length("text") > 0)
+    ids = named.select("id", "lang")
+    if trusted is not None:
+        ids = ids.join(trusted.select(F.col(id_col).alias("id")), "id", "left_semi")
+    ids = ids.where("id is not null").groupBy("id").agg(F.coalesce(F.min("lang"), F.lit(ANY)).alias("lang"))
+    # Parts of a language are cut first, so that no task ranks all ids of a common one.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = ids.withColumn("draw", F.xxhash64("id")).withColumn("part", F.pmod("draw", F.lit(parts)))
+    for keys in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "id"))
+        ids = ids.withColumn("place", place).where(F.col("place") <= per_language)
+    # Bounded by per_language ids a language.
+    drawn = named.select("id", "text").join(F.broadcast(ids.select("id", "lang", "place")), "id")
+    return drawn.groupBy("id", "lang", "place").agg(F.min("text").alias("text")).select("lang", "text", "place")
+
+
 def fit_quality(
-    trusted: DataFrame,
+    docs: DataFrame,
+    trusted: DataFrame | None = None,
+    id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
     per_language: int = 2000,
@@ -168,19 +192,17 @@ def fit_quality(
     slack: float = 1.2,
     weight: int = 60,
 ) -> QualityModel:
-    """A model of trusted documents, which need text and language.
+    """A model of the documents whose ids are in ``trusted`` (by default all).
 
     At most ``per_language`` trusted texts of each language, drawn by hash, are
     used, so the model's size is bounded.  Four fifths train the n-gram model.
     The ``quantile`` of the log perplexity of the others, times ``slack``, is
     the language's limit.  ``weight`` characters of usual text are added to
     every text, so that a few odd characters do not condemn a short one.
+    Rows without an id or a text teach nothing; rows that share an id count as
+    one document.
     """
-    rows = trusted.where(F.col(text_col).isNotNull() & (F.length(text_col) > 0))
-    rows = rows.select(F.coalesce(F.col(lang_col), F.lit(ANY)).alias("lang"), F.col(text_col).alias("text"))
-    rows = rows.withColumn("draw", F.xxhash64("text", F.monotonically_increasing_id()))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = saved(rows.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "text", "place"), "trusted")
+    sample = saved(trusted_sample(docs, trusted, per_language, id_col, text_col, lang_col), "trusted")
     sample = sample.union(sample.where(F.col("lang") != ANY).withColumn("lang", F.lit(ANY)))
     held = F.col("place") % 5 == 0
     found = kneser_ney(trigram_counts(sample.where(~held).select("lang", "text"))).toPandas()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinedex.llm.language import fit_languages
 from cinedex.llm.lm_scoring import stupid_backoff
-from cinedex.llm.quality import BITS, fit_quality, kneser_ney, trigram_counts
+from cinedex.llm.quality import BITS, fit_quality, kneser_ney, trigram_counts, trusted_sample
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ein", "ung", "der"]}
 
@@ -66,6 +66,21 @@ def test_quality(spark):
     assert fit_quality(spark.createDataFrame([], schema)).score(spark.createDataFrame(good, schema)).where("quality.accepted").count() == 100
 
 
+def test_trusted_sample_is_bounded_and_whole(spark):
+    rows = corpus(30, 6)
+    odd = [(0, rows[0][1], "aa"), (None, "no id", "aa"), (500, None, "aa"), (501, "", "bb"), (502, "no language", None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i, "clash") for i in [*range(40), 0, None, 500, 501, 502, 999]], "doc_id long, lang string")
+
+    def drawn(most):
+        return sorted((r.lang, r.place, r.text) for r in trusted_sample(docs, trusted, most, "doc_id", "text", "lang").collect())
+
+    want = sorted([(lang, t) for _, t, lang in rows[:40]] + [("*", "no language")])
+    assert sorted((lang, t) for lang, _, t in drawn(100)) == want
+    assert [(lang, place) for lang, place, _ in drawn(3)] == [("*", 1), *[(x, i) for x in ("aa", "bb") for i in (1, 2, 3)]]
+    assert set(drawn(3)) <= set(drawn(100))
+
+
 def brute_force(rows, order):
     """Scores by the definition, with a dictionary of n-grams per document."""
     texts = [(t or "").split() for _, t in rows]
