@@ -9,13 +9,16 @@ Parquet min/max statistics skip row groups that cannot hold the term.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinedex.functions import patterns as P
 from cinedex.functions import wikitext as W
+from cinedex.session import path_exists
 
 # BM25 with k1 = 1.2 and b = 0.75 scores idf * tf / (tf + k1 * (1 - b + b * dl / avgdl)).
 # A keyword field holds one token, so tf = dl = avgdl = 1 and the score is idf / (1 + k1).
@@ -144,10 +147,7 @@ def _write_term_stats(term_stats: DataFrame, path: str) -> None:
 
 
 def save_index(index: KeywordIndex, path: str) -> None:
-    """Write documents, postings (by field, sorted by term) and statistics.
-
-    Each part replaces what is at its path.
-    """
+    """Write documents, postings (by field, sorted by term) and statistics to a new folder."""
     index.docs.write.mode("overwrite").parquet(os.path.join(path, "docs"))
     _write_postings(index.postings, os.path.join(path, "postings"))
     _write_term_stats(index.term_stats, os.path.join(path, "term_stats"))
@@ -171,9 +171,74 @@ def build_and_save_index(
     return load_index(spark, path)
 
 
-def load_index(spark: SparkSession, path: str) -> KeywordIndex:
-    """Reopen an index written by :func:`save_index`."""
+POSTINGS = "field string, term string, doc_id long"
+TERM_STATS = "field string, term string, df long, n_docs long"
+
+
+def _additions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the changes added to a saved index, oldest first."""
+    listed = os.path.join(path, "additions")
+    if not path_exists(spark, listed):
+        return []
+    rows = spark.read.schema("number int, folder string").parquet(listed).orderBy("number").collect()
+    return [os.path.join(path, r.folder) for r in rows]
+
+
+def _current(spark: SparkSession, path: str, additions: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Documents and postings, each document as its last change left it."""
     docs = spark.read.parquet(os.path.join(path, "docs"))
-    postings = spark.read.parquet(os.path.join(path, "postings")).select("field", "term", "doc_id")
-    stats = spark.read.parquet(os.path.join(path, "term_stats")).select("field", "term", "df", "n_docs")
-    return KeywordIndex(docs, postings, stats, path)
+    postings = spark.read.schema(POSTINGS).parquet(os.path.join(path, "postings")).select("field", "term", "doc_id")
+    if not additions:
+        return docs, postings
+    schema = f"doc_id long, doc {docs.drop('doc_id').schema.simpleString()}"
+    changes = [spark.read.schema(schema).parquet(os.path.join(a, "changes")) for a in additions]
+    added = [spark.read.schema(POSTINGS).parquet(os.path.join(a, "postings")).select(*postings.columns) for a in additions]
+    changed_docs = [c.where("doc is not null").select("doc_id", "doc.*").select(*docs.columns) for c in changes]
+
+    def numbered(tables: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, [t.withColumn("number", F.lit(n)) for n, t in enumerate(tables)])
+
+    last = numbered([c.select("doc_id") for c in changes]).groupBy("doc_id").agg((F.max("number") + 1).alias("last"))
+
+    def live(tables: list[DataFrame]) -> DataFrame:
+        rows = numbered(tables).join(last, "doc_id", "left").where("last is null or number = last")
+        return rows.select(*tables[0].columns)
+
+    return live([docs, *changed_docs]), live([postings, *added])
+
+
+def add_changes(spark: SparkSession, path: str, docs: DataFrame, doc_ids: DataFrame) -> None:
+    """Make ``docs`` the documents of ``doc_ids`` in the saved index at ``path``.
+
+    An id without a document is removed.  Only documents that differ from the
+    stored ones are written, with their postings, to a new folder; nothing
+    stored is touched.  Readers see the changes once the folder is listed,
+    which is the last step, so an index can be searched during a change and
+    after one that was cut short.  One writer at a time.
+    """
+    before = _additions(spark, path)
+    stored, _ = _current(spark, path, before)
+    fields = [c for c in stored.columns if c != "doc_id"]
+    old = stored.join(doc_ids, "doc_id", "left_semi").select("doc_id", F.struct(*fields).alias("old"))
+    new = docs.select("doc_id", F.struct(*fields).alias("doc"))
+    folder = f"addition-{uuid.uuid4().hex}"
+    target = os.path.join(path, folder)
+    changes = old.join(new, "doc_id", "full").where("not old <=> doc").select("doc_id", "doc")
+    changes.write.parquet(os.path.join(target, "changes"))
+    changes = spark.read.schema(changes.schema).parquet(os.path.join(target, "changes"))
+    if changes.isEmpty():
+        return
+    changed = changes.where("doc is not null").select("doc_id", "doc.*")
+    _write_postings(build_postings(changed, fields), os.path.join(target, "postings"))
+    _, postings = _current(spark, path, [*before, target])
+    _write_term_stats(build_term_stats(postings), os.path.join(target, "term_stats"))
+    listing = spark.createDataFrame([(len(before), folder)], "number int, folder string").coalesce(1)
+    listing.write.mode("append").parquet(os.path.join(path, "additions"))
+
+
+def load_index(spark: SparkSession, path: str) -> KeywordIndex:
+    """Reopen a saved index, with the changes added since."""
+    additions = _additions(spark, path)
+    docs, postings = _current(spark, path, additions)
+    stats = spark.read.schema(TERM_STATS).parquet(os.path.join(additions[-1] if additions else path, "term_stats"))
+    return KeywordIndex(docs, postings, stats.select("field", "term", "df", "n_docs"), path)

@@ -30,7 +30,7 @@ from cinedex.operators import lookup as L
 from cinedex.operators import redirects as RD
 from cinedex.operators import search as S
 from cinedex.operators import stats as ST
-from cinedex.session import ensure_checkpoint_dir, fresh_dir
+from cinedex.session import fresh_dir
 from cinedex.sources import credit_report as CR
 from cinedex.sources import parsed_csv as CSV
 from cinedex.sources import revisions as R
@@ -564,30 +564,35 @@ def default_cutoff(revs: DataFrame):
     return row["lo"] + (row["hi"] - row["lo"]) / 2
 
 
-def _merged_state(spark: SparkSession, tables_dir: str, cutoff):
+def _merged_films(spark: SparkSession, tables_dir: str, cutoff, with_index: bool = False):
+    """Films up to ``cutoff``, with newer revisions and the page log merged in.
+
+    Returns the path of the films table and, if asked for, the index that was
+    saved before the merge and refreshed after it.
+    """
     revs = revisions(spark, tables_dir)
     cutoff = cutoff if cutoff is not None else default_cutoff(revs)
     root = fresh_dir(spark, "incremental")
-    ensure_checkpoint_dir(spark)
-    state_path = os.path.join(root, "state")
-    before = F.col("rev_ts") < F.lit(cutoff)
-    INC.write_state(INC.page_state(R.latest_revisions(revs.where(before))), state_path)
-    base_films = INC.films_of_state(INC.read_state(spark, state_path))
-    index_path = os.path.join(root, "index")
-    INC.write_bucketed_index(base_films, index_path)
+    films_path, index_path = os.path.join(root, "films"), os.path.join(root, "index")
+    INC.merge(spark, films_path, revs.where(F.col("rev_ts") < F.lit(cutoff)))
+    if with_index:
+        I.build_and_save_index(spark, I.build_search_docs(INC.merged_films(spark, films_path)), index_path)
     page_log = R.read_table(spark, tables_dir, "page_log")
-    changed = INC.merge_state(spark, state_path, revs.where(~before), page_log, root)
-    return root, state_path, index_path, changed
+    pages = INC.merge(spark, films_path, revs.where(F.col("rev_ts") >= F.lit(cutoff)), page_log)
+    return films_path, INC.refresh_index(spark, index_path, films_path, pages) if with_index else None
 
 
 def incremental_films_merge(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
-    """Films up to ``cutoff``, then newer revisions and the page log merged in place."""
-    _, state_path, _, _ = _merged_state(spark, tables_dir, cutoff)
-    return INC.films_of_state(INC.read_state(spark, state_path))
+    """Films up to ``cutoff``, brought up to date with newer revisions and the page log."""
+    return INC.merged_films(spark, _merged_films(spark, tables_dir, cutoff)[0])
 
 
 def incremental_index_refresh(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
-    """Refresh the saved index after the merge; returns its term statistics."""
-    root, state_path, index_path, changed = _merged_state(spark, tables_dir, cutoff)
-    merged = INC.films_of_state(INC.read_state(spark, state_path))
-    return INC.refresh_index(spark, index_path, merged, changed, root)
+    """Term statistics of the saved index, refreshed after the merge."""
+    return _merged_films(spark, tables_dir, cutoff, with_index=True)[1].term_stats
+
+
+def refreshed_index_search(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """All search requests against the saved index, refreshed after the merge."""
+    _, index = _merged_films(spark, tables_dir, cutoff, with_index=True)
+    return B.search_batch(index, search_requests(spark, tables_dir))

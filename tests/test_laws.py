@@ -28,19 +28,15 @@ def test_incremental_merge_does_not_depend_on_cutoff(spark, data_dir):
 def test_incremental_merge_is_idempotent_and_matches_full_build(spark, data_dir):
     from cinedex.operators import incremental as INC
     from cinedex.session import fresh_dir
-    from cinedex.sources.revisions import latest_revisions
 
     folder = os.path.join(data_dir, "sf0.01")
     revs = jobs.revisions(spark, folder)
     log = spark.read.parquet(os.path.join(folder, "page_log.parquet"))
-    root = fresh_dir(spark, "law")
-    state = os.path.join(root, "state")
-    INC.write_state(INC.page_state(latest_revisions(revs)), state)
-    INC.merge_state(spark, state, revs, log, root)
-    once = _rows(INC.films_of_state(INC.read_state(spark, state)))
-    changed = INC.merge_state(spark, state, revs, log, root)
-    assert changed.count() == 0
-    assert _rows(INC.films_of_state(INC.read_state(spark, state))) == once
+    films = fresh_dir(spark, "films")
+    INC.merge(spark, films, revs, log)
+    once = _rows(INC.merged_films(spark, films))
+    INC.merge(spark, films, revs, log)
+    assert _rows(INC.merged_films(spark, films)) == once
     # Without log events for a page, its row is the full build's row.
     logged = {r.page_id for r in log.select("page_id").distinct().collect()}
     full = [r for r in _rows(jobs.films(spark, folder)) if r[0] not in logged]
