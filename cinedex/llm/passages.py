@@ -17,6 +17,8 @@ from cinedex.llm.common import connected_components, saved
 SHINGLE = 5
 # A pair of paragraphs of similarity 0.8 shares a band with probability 1 - (1 - 0.8**3)**8 > 0.99.
 BANDS, BAND_ROWS = 8, 3
+# Lines and words of one block of a large band.
+CELL_LINES, CELL_WORDS = 4096, 1 << 19
 LEAST_WORDS = 6
 REACH = 6
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -99,39 +101,89 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def _similarity(a: list[bytes], b: list[bytes]) -> float:
-    """Jaccard similarity of the five-word shingles."""
-    x, y = ({tuple(w[i : i + SHINGLE]) for i in range(len(w) - SHINGLE + 1)} for w in (a, b))
-    return len(x & y) / max(1, len(x | y))
+def _shingles(line: str) -> np.ndarray:
+    """Digests of the different five-word shingles of a line."""
+    text = _Text(line)
+    at = np.arange(text.size - SHINGLE + 1)
+    return np.unique(text.digest(at, at + SHINGLE))
+
+
+def _links(lines: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int]]:
+    """Links that connect all lines whose shingles are similar enough, one less than lines at most."""
+    sizes = np.array([len(x) for x in lines])
+    starts = np.cumsum(sizes) - sizes
+    shingles = np.unique(np.concatenate(lines), return_inverse=True)[1]
+    asked = np.zeros(shingles.max() + 1, np.int32)
+    group = np.arange(len(lines))
+    for i in range(len(lines) - 1):
+        if (group == group[0]).all():
+            break
+        own = shingles[starts[i] : starts[i] + sizes[i]]
+        asked[own] = 1
+        common = np.add.reduceat(asked[shingles], starts)
+        asked[own] = 0
+        near = (common / (sizes + sizes[i] - common) >= similarity) & (group != group[i])
+        groups, firsts = np.unique(group[near], return_index=True)
+        yield from ((i, int(j)) for j in np.flatnonzero(near)[firsts])
+        group[np.isin(group, groups)] = group[i]
+
+
+def _link_cells(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
+    """Links within each cell, from rows sorted by cell."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        digests, found = rows["digest"].to_numpy(), []
+        ends = np.append(np.flatnonzero(np.diff(rows["cell"])) + 1, len(rows))
+        for start, end in zip(np.append(0, ends[:-1]), ends):
+            if end - start > 1:
+                lines = [_shingles(x) for x in rows["line"].iloc[start:end]]
+                found += [(digests[start + i], digests[start + j]) for i, j in _links(lines, similarity)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch])
+        last = rows["cell"].searchsorted(rows["cell"].iloc[-1]) if len(rows) else 0
+        yield compare(rows.iloc[:last])
+        held = rows.iloc[last:]
+    if held is not None:
+        yield compare(held)
 
 
 def _similar_lines(docs: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between digests of different lines that are similar enough.
+    """Links (a, b) that connect the digests of all similar lines that share a band.
 
-    In each band, every line meets the one with the smallest and the one with
-    the largest digest, so a band of n lines gives no more than 2n candidates.
+    The lines of a band are compared in one cell.  Those of a large band are
+    dealt into blocks, and every two blocks meet in a cell of their own, so a
+    cell's size is bounded.  Bands with the same lines are compared once.
     """
     place = F.struct("doc_id", "start", "n_words")
     lines = units.where("bands is not null").groupBy("digest").agg(F.min(place).alias("place"), F.min("bands").alias("bands"))
-    banded = lines.select("digest", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high")
-    met = banded.join(ends, "band")
-    pairs = met.select(F.col("digest").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    banded = lines.select("digest", "place", F.explode("bands").alias("band"))
+    members = banded.groupBy("band").agg(
+        F.count("*").alias("n"), F.sum("place.n_words").alias("words"), F.bit_xor(F.xxhash64("digest")).alias("members")
+    )
+    met = members.where("n > 1").groupBy("n", "words", "members").agg(F.min("band").alias("band"))
+    blocks = F.ceil(F.greatest(F.col("n") / CELL_LINES, F.col("words") / CELL_WORDS))
+    met = banded.join(met.select("band", blocks.alias("blocks")), "band")
+    met = saved(met.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks")), "bands")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
         return pd.Series([b" ".join(list(chain.from_iterable(_words(t)))[s : s + n]).decode("utf-8", "replace") for t, s, n in zip(texts, starts, sizes)], dtype=object)
 
-    @F.pandas_udf("double")
-    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([_similarity(x.split(" "), y.split(" ")) for x, y in zip(a, b)], dtype=float)
-
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(lines.select("digest", "place"), "digest")
-    texts = asked.select("digest", "place.*").join(docs, "doc_id").select("digest", cut("text", "start", "n_words").alias("line"))
-    texts = saved(texts.groupBy("digest").agg(F.min("line").alias("line")), "lines")
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    return both.where(compare("line_a", "line_b") >= similarity).select("a", "b")
+    asked = met.select("digest", "place.*").distinct()
+    texts = asked.join(docs, "doc_id").select("digest", cut("text", "start", "n_words").alias("line"))
+    texts = texts.groupBy("digest").agg(F.min("line").alias("line"))
+    others = F.expr("if(blocks = 1, array(block), array_remove(sequence(0, blocks - 1), block))")
+    cells = met.select("digest", "band", "block", F.explode(others).alias("other"))
+    cells = cells.select("digest", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+    return (
+        cells.join(texts, "digest")
+        .repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInPandas(lambda batches: _link_cells(batches, similarity), "a long, b long")
+    )
 
 
 def repeated_passages(

@@ -2,6 +2,10 @@
 
 import random
 
+import pytest
+
+from cinedex.llm import passages as module
+from cinedex.llm.common import connected_components
 from cinedex.llm.passages import repeated_passages
 
 draw = random.Random(4)
@@ -31,3 +35,15 @@ def test_planted_passages(spark):
         assert r.keep == (r.doc_id < 5 or r.doc_id == 10)
     assert len({tuple(r.clusters) for r in rows if r.doc_id in (10, 11)}) >= 1
     assert repeated_passages(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block", [4096, 40])
+def test_all_similar_lines_are_linked(spark, monkeypatch, block):
+    monkeypatch.setattr(module, "CELL_LINES", block)
+    words = prose(60).split()
+    # Made-up copies of one paragraph, each with another word changed.
+    copies = [" ".join(words)] + [" ".join([*words[: i % 60], f"edit{i}", *words[i % 60 + 1 :]]) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    units = docs.mapInArrow(module._units, module.UNITS)
+    groups = connected_components(module._similar_lines(docs, units, 0.8)).collect()
+    assert len(groups) == len(copies) - 1 and len({r.component for r in groups}) == 1
