@@ -1,4 +1,4 @@
-"""Passages that repeat across documents: near-equal paragraphs and equal pieces of paragraphs."""
+"""Passages that repeat across documents: near-equal paragraphs and equal runs of words."""
 
 from __future__ import annotations
 
@@ -20,10 +20,11 @@ BANDS, BAND_ROWS = 8, 3
 # Lines and words of one block of a large band.
 CELL_LINES, CELL_WORDS = 4096, 1 << 19
 LEAST_WORDS = 6
-REACH = 6
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x5851F42D4C957F2D
 UNITS = "doc_id long, start int, n_words int, digest long, bands array<long>"
+TEXTS = "doc_id long, start int, digest long, line string"
+SHARED = "digest long, doc_id long, start int, first boolean"
 
 
 def _words(text: str | None) -> list[list[bytes]]:
@@ -53,13 +54,13 @@ class _Text:
     def digest(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[end] - self.sums[start]) * self.down[start] + (end - start).astype(np.uint64))
 
-    def pieces(self) -> np.ndarray:
-        """Word positions where lines begin, and where a word pair's hash is the least among its neighbours."""
-        pair = _mixed(self.hashes + np.roll(self.hashes, -1) * MIX)
-        most = np.full(REACH, np.iinfo(np.uint64).max)
-        around = np.lib.stride_tricks.sliding_window_view(np.concatenate([most, pair, most]), REACH).min(axis=1)
-        least = (pair < around[: self.size]) & (pair <= around[REACH + 1 :])
-        return np.unique(np.concatenate([[0], np.flatnonzero(least), self.line_ends[:-1]]))
+    def anchors(self, size: int, run: int) -> np.ndarray:
+        """Starts of ``size`` words with the least digest in some run of ``run`` words, the first of equal ones."""
+        if self.size < run:
+            return np.empty(0, np.int64)
+        at = np.arange(self.size - size + 1)
+        around = np.lib.stride_tricks.sliding_window_view(self.digest(at, at + size), run - size + 1)
+        return np.unique(around.argmin(axis=1) + at[: len(around)])
 
 
 def _bands(text: _Text, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -78,22 +79,26 @@ def _bands(text: _Text, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.array(out).T.view(np.int64)
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchor_words(min_words: int) -> int:
+    return max(1, 2 * min_words // 5)
+
+
+def _units(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The lines of each text with their bands, and its anchors without."""
+    size = _anchor_words(min_words)
     for batch in batches:
         columns: list[list] = [[] for _ in range(5)]
         for doc_id, value in zip(*(c.to_pylist() for c in batch.columns)):
             text = _Text(value)
-            if text.size < LEAST_WORDS:
+            if text.size < min(LEAST_WORDS, min_words):
                 continue
             line_start = np.append(0, text.line_ends[:-1])
             long = text.line_ends - line_start >= LEAST_WORDS
             start, end = line_start[long], text.line_ends[long]
-            cuts = text.pieces()
-            piece_end = np.append(cuts[1:], text.size)
-            inner = (piece_end - cuts >= LEAST_WORDS) & ~(np.isin(cuts, line_start) & np.isin(piece_end, text.line_ends))
-            starts, ends = np.append(start, cuts[inner]), np.append(end, piece_end[inner])
+            anchors = text.anchors(size, min_words)
+            starts, ends = np.append(start, anchors), np.append(end, anchors + size)
             bands = _bands(text, start, end).tolist() if len(start) else []
-            found = ([doc_id] * len(starts), starts, ends - starts, text.digest(starts, ends).view(np.int64), bands + [None] * int(inner.sum()))
+            found = ([doc_id] * len(starts), starts, ends - starts, text.digest(starts, ends).view(np.int64), bands + [None] * len(anchors))
             for column, values in zip(columns, found):
                 column.extend(values)
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
@@ -150,12 +155,11 @@ def _link_cells(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[
         yield compare(held)
 
 
-def _similar_lines(docs: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that connect the digests of all similar lines that share a band.
+def _colliding_lines(units: DataFrame) -> DataFrame:
+    """(digest, place, band, blocks, block) of the lines that share a band with other lines.
 
-    The lines of a band are compared in one cell.  Those of a large band are
-    dealt into blocks, and every two blocks meet in a cell of their own, so a
-    cell's size is bounded.  Bands with the same lines are compared once.
+    The lines of a large band are dealt into blocks of bounded size.  Of bands
+    with the same lines one is returned.
     """
     place = F.struct("doc_id", "start", "n_words")
     lines = units.where("bands is not null").groupBy("digest").agg(F.min(place).alias("place"), F.min("bands").alias("bands"))
@@ -166,26 +170,84 @@ def _similar_lines(docs: DataFrame, units: DataFrame, similarity: float) -> Data
     met = members.where("n > 1").groupBy("n", "words", "members").agg(F.min("band").alias("band"))
     blocks = F.ceil(F.greatest(F.col("n") / CELL_LINES, F.col("words") / CELL_WORDS))
     met = banded.join(met.select("band", blocks.alias("blocks")), "band")
-    met = saved(met.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks")), "bands")
+    return met.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
+
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series([b" ".join(list(chain.from_iterable(_words(t)))[s : s + n]).decode("utf-8", "replace") for t, s, n in zip(texts, starts, sizes)], dtype=object)
+def _similar_lines(met: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect the digests of all similar lines that share a band.
 
-    asked = met.select("digest", "place.*").distinct()
-    texts = asked.join(docs, "doc_id").select("digest", cut("text", "start", "n_words").alias("line"))
-    texts = texts.groupBy("digest").agg(F.min("line").alias("line"))
+    The lines of a block are compared in one cell; of a band with several
+    blocks, every two meet in a cell of their own.
+    """
     others = F.expr("if(blocks = 1, array(block), array_remove(sequence(0, blocks - 1), block))")
     cells = met.select("digest", "band", "block", F.explode(others).alias("other"))
     cells = cells.select("digest", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+    lines = texts.where("line is not null").groupBy("digest").agg(F.min("line").alias("line"))
     return (
-        cells.join(texts, "digest")
+        cells.join(lines, "digest")
         .repartition("cell")
         .sortWithinPartitions("cell")
         .mapInPandas(lambda batches: _link_cells(batches, similarity), "a long, b long")
     )
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows (digest, doc_id, start) whose digest several documents have; ``first`` marks its first place."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last digest may go on in the next batch: its rows wait for a second document, then its first place is enough.
+        held, told = np.empty((3, 0), np.int64), 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            found = np.hstack([held, np.array([c.to_numpy() for c in batch.columns], np.int64)])
+            begins = np.flatnonzero(np.append(True, found[0, 1:] != found[0, :-1]))
+            ends = np.append(begins[1:], found.shape[1])
+            several = found[1, ends - 1] != found[1, begins]
+            wanted = np.repeat(several, ends - begins)
+            wanted[:told] = False
+            first = (found[1:] == np.repeat(found[1:, begins], ends - begins, axis=1)).all(axis=0)
+            digest, doc_id, start = found[:, wanted]
+            columns = [pa.array(digest), pa.array(doc_id), pa.array(start.astype(np.int32)), pa.array(first[wanted])]
+            yield pa.RecordBatch.from_arrays(columns, ["digest", "doc_id", "start", "first"])
+            held, told = (found[:, begins[-1] :][:, :1], 1) if several[-1] else (found[:, begins[-1] :], 0)
+
+    rows = rows.select("digest", "doc_id", "start").repartition("digest").sortWithinPartitions("digest", "doc_id", "start")
+    return rows.mapInArrow(run, SHARED)
+
+
+def _read(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The lines asked of each text, and all runs of ``min_words`` words that hold one of its anchors."""
+    before = np.arange(min_words - _anchor_words(min_words) + 1)
+    names = ["doc_id", "start", "digest", "line"]
+    for batch in batches:
+        lines: list[tuple[int, str]] = []
+        runs = [np.empty((3, 0), np.int64)]
+        for doc_id, value, asked, anchors in zip(*(c.to_pylist() for c in batch.columns)):
+            if asked:
+                words = list(chain.from_iterable(_words(value)))
+                lines += [(x["digest"], b" ".join(words[x["start"] : x["start"] + x["n_words"]]).decode("utf-8", "replace")) for x in asked]
+            if anchors:
+                text = _Text(value)
+                at = np.unique(np.array(anchors)[:, None] - before)
+                at = at[(at >= 0) & (at <= text.size - min_words)]
+                runs.append(np.array([np.full(len(at), doc_id), at, text.digest(at, at + min_words).view(np.int64)]))
+        digests, texts = zip(*lines) if lines else ((), ())
+        none = pa.nulls(len(lines), pa.int64()), pa.nulls(len(lines), pa.int32())
+        yield pa.RecordBatch.from_arrays([*none, pa.array(digests, pa.int64()), pa.array(texts, pa.string())], names)
+        doc_ids, starts, digests = np.hstack(runs)
+        columns = [pa.array(doc_ids), pa.array(starts.astype(np.int32)), pa.array(digests), pa.nulls(len(starts), pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, names)
+
+
+def _texts(docs: DataFrame, met: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
+    """What ``_read`` finds for colliding lines and shared anchors, in one pass over the texts."""
+    lines = met.select("digest", "place.*").distinct().select("doc_id", F.struct("start", "n_words", "digest").alias("line"), F.lit(None).cast("int").alias("anchor"))
+    asked = lines.unionByName(anchors.select("doc_id", F.col("start").alias("anchor")), allowMissingColumns=True)
+    asked = asked.groupBy("doc_id").agg(F.collect_list("line").alias("lines"), F.collect_list("anchor").alias("anchors"))
+    return docs.join(asked, "doc_id").select("doc_id", "text", "lines", "anchors").mapInArrow(lambda b: _read(b, min_words), TEXTS)
+
+
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8, min_words: int = 20
 ) -> DataFrame:
@@ -193,32 +255,50 @@ def repeated_passages(
 
     Paragraphs are the lines of a text.  MinHash bands bring similar paragraphs
     together; their exact Jaccard similarity over five-word shingles decides.
-    So that a passage inside a longer paragraph is found too, paragraphs are
-    also cut into pieces at words chosen by their surroundings, which fall
-    alike wherever a passage stands, and equal pieces are matched.  Linked
-    paragraphs and pieces form clusters; all but the first occurrence in a
-    cluster, by document id and position, can be removed.  Overlapping and
-    adjoining finds of a document become one row.
+    Equal passages are found wherever they stand, to the word: a word belongs
+    to one if any run of ``min_words`` words around it occurs in another
+    document.  Every such run holds an anchor, a few words chosen by the run
+    alone, so only runs around anchors that documents share are compared.
+    All but the first occurrence, by document id and position, can be removed.
+    Overlapping and adjoining finds of a document become one row.
 
     Returns id, start_word, end_word (words separated by ASCII white space, the
-    end not included), clusters and ``keep``, which marks a passage made only of
-    first occurrences.  Rows without an id, and NULL or short texts, have no
-    passages; repeated rows with one id count as one document.
+    end not included), clusters (of linked paragraphs, and shared anchors) and
+    ``keep``, which marks a passage made only of first occurrences.  Rows
+    without an id, and NULL or short texts, have no passages; repeated rows
+    with one id count as one document.
     """
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    units = saved(docs.mapInArrow(_units, UNITS), "paragraphs")
-    components = connected_components(_similar_lines(docs, units, similarity)).toDF("digest", "component")
-    placed = units.drop("bands").join(components, "digest", "left").withColumn("cluster", F.coalesce("component", "digest"))
+    units = saved(docs.mapInArrow(lambda b: _units(b, min_words), UNITS), "paragraphs")
+    met = saved(_colliding_lines(units), "bands")
+    anchors = saved(_shared(units.where("bands is null")), "anchors")
+    texts = saved(_texts(docs, met, anchors, min_words), "texts")
+    components = connected_components(_similar_lines(met, texts, similarity)).toDF("digest", "component")
+    lines = units.where("bands is not null").drop("bands")
+    placed = lines.join(components, "digest", "left").withColumn("cluster", F.coalesce("component", "digest"))
     place = F.struct("doc_id", "start")
     clusters = placed.groupBy("cluster").agg(F.min(place).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
     found = placed.join(clusters, "cluster").select(
         "doc_id", "start", (F.col("start") + F.col("n_words")).alias("end"), "cluster", (F.col("first") == place).alias("keep")
-    ).distinct()
-    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "cluster")
-    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    found = found.withColumn("new", F.when(before >= F.col("start"), 0).otherwise(1)).withColumn("run", F.sum("new").over(order))
-    runs = found.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start_word"), F.max("end").alias("end_word"),
-        F.sort_array(F.collect_set("cluster")).alias("clusters"), F.min("keep").alias("keep"),
     )
-    return runs.where(F.col("end_word") - F.col("start_word") >= min_words).drop("run").withColumnRenamed("doc_id", id_col)
+    runs = _shared(texts.where("line is null")).select(
+        "doc_id", "start", (F.col("start") + min_words).alias("end"), F.lit(None).cast("long").alias("cluster"), F.col("first").alias("keep")
+    )
+    # Anchors name the passages that hold them, but do not make or extend one: they have no ``keep``.
+    names = anchors.select(
+        "doc_id", "start", (F.col("start") + _anchor_words(min_words)).alias("end"), F.col("digest").alias("cluster"), F.lit(None).cast("boolean").alias("keep")
+    )
+    find = F.col("keep").isNotNull()
+    order = Window.partitionBy("doc_id").orderBy("start", F.desc(find), F.desc("end"), "cluster")
+    before = F.max(F.when(find, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.union(runs).union(names).withColumn("new", F.when(~find | (before >= F.col("start")), 0).otherwise(1))
+    found = found.withColumn("run", F.sum("new").over(order))
+    passages = found.groupBy("doc_id", "run").agg(
+        F.min(F.when(find, F.col("start"))).alias("start_word"), F.max(F.when(find, F.col("end"))).alias("end_word"),
+        F.collect_set(F.when(F.col("cluster").isNotNull(), F.struct("cluster", "end"))).alias("names"), F.min("keep").alias("keep"),
+    )
+    inside = F.filter("names", lambda x: x["end"] <= F.col("end_word"))
+    return passages.where(F.col("end_word") - F.col("start_word") >= min_words).select(
+        F.col("doc_id").alias(id_col), "start_word", "end_word",
+        F.array_sort(F.array_distinct(F.transform(inside, lambda x: x["cluster"]))).alias("clusters"), "keep",
+    )

@@ -44,6 +44,24 @@ def test_all_similar_lines_are_linked(spark, monkeypatch, block):
     # Made-up copies of one paragraph, each with another word changed.
     copies = [" ".join(words)] + [" ".join([*words[: i % 60], f"edit{i}", *words[i % 60 + 1 :]]) for i in range(200)]
     docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
-    units = docs.mapInArrow(module._units, module.UNITS)
-    groups = connected_components(module._similar_lines(docs, units, 0.8)).collect()
+    units = docs.mapInArrow(lambda b: module._units(b, 20), module.UNITS)
+    met = module._colliding_lines(units)
+    texts = module._texts(docs, met, module._shared(units.where("bands is null")), 20)
+    groups = connected_components(module._similar_lines(met, texts, 0.8)).collect()
     assert len(groups) == len(copies) - 1 and len({r.component for r in groups}) == 1
+
+
+def test_passages_are_found_to_their_ends(spark):
+    # Made-up documents: each passage of 20 to 59 words stands in two of them, amid other words and over a line break.
+    docs, expected = [], set()
+    for i in range(200):
+        n = 20 + i % 40
+        passage = prose(n)
+        for doc_id, before in ((2 * i, 30), (2 * i + 1, 45)):
+            broken = passage.replace(" ", "\n", 1) if doc_id % 4 == 1 else passage
+            docs.append((doc_id, f"{prose(before)} a{doc_id} {broken} z{doc_id} {prose(40)}"))
+            expected.add((doc_id, before + 1, before + 1 + n, doc_id % 2 == 0))
+    rows = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start_word, r.end_word, r.keep) for r in rows} == expected
+    clusters = {r.doc_id: set(r.clusters) for r in rows}
+    assert all(clusters[2 * i] & clusters[2 * i + 1] for i in range(200))
