@@ -70,7 +70,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Stupid-backoff score of every document under the counts of the others."""
-    return lm_scoring.stupid_backoff(table(spark, folder, "documents"))
+    return lm_scoring.stupid_backoff(table(spark, folder, "documents"), order=3)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from cinedex.llm import jobs
 from cinedex.llm.language import fit_languages
 from cinedex.llm.lm_scoring import stupid_backoff
 from cinedex.llm.quality import BITS, fit_quality, kneser_ney, trigram_counts, trusted_sample
@@ -107,3 +108,12 @@ def test_stupid_backoff(spark):
         got = stupid_backoff(docs, order=order, blocks=5).collect()
         assert sorted((r.doc_id, r.n_words, round(r.log_score, 6)) for r in got) == brute_force(rows, order)
     assert stupid_backoff(docs.limit(0)).count() == 0
+
+
+def test_registered_scores_use_two_words_of_context(spark, tmp_path):
+    # Made-up texts: "c" follows "b" everywhere, but never "x b".
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "x b d"), (4, "x b c"), (5, "x b d")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.log_score for r in jobs.language_model_scores(spark, str(tmp_path)).collect()}
+    pairs = {r.doc_id: r.log_score for r in stupid_backoff(docs, order=2).collect()}
+    assert got[4] < pairs[4] and got[1] > pairs[1]
