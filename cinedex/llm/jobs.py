@@ -7,9 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinedex.llm import chat, decontamination, exact_dedup, html_text, language, lm_scoring, packing, passages, quality, simhash
+from cinedex.llm import (
+    bpe,
+    chat,
+    decontamination,
+    exact_dedup,
+    html_text,
+    language,
+    lm_scoring,
+    manifest,
+    packing,
+    passages,
+    quality,
+    simhash,
+    whitening,
+)
 from cinedex.llm.common import table
 
+WHITENED = (
+    "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+)
+
 
 def word_tokenizer() -> str:
     """Path of the lower-case word tokenizer in the folder that TOKENIZER_DIR names."""
@@ -76,3 +94,48 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that several documents share."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and their decoded text, as digests."""
+    path = word_tokenizer()
+    ids = table(spark, folder, "documents").select("doc_id", bpe.encode("text", path).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("ids", path), 256).alias("decoded_sha256"),
+    )
+
+
+def verified_documents(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Every document's place in the manifest of ``docs``, and whether ``copy`` still has it unchanged."""
+    digest = manifest.row_digest("doc_id", "source", "lang", "n_chars", "text").alias("digest")
+    leaves = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("part"), digest)
+    found = manifest.build_manifest(leaves).verify(copy.select(F.col("doc_id").alias("id"), digest))
+    siblings = F.array_join(F.transform("siblings", lambda s: F.concat(s["left"], s["right"])), "")
+    proof = F.sha2(siblings, 256).alias("proof_sha256")
+    return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four strongest directions of all, one row for each.
+
+    Entries are whole 256ths.  Vectors that are NULL, or hold a NULL or
+    non-finite entry, are left out.
+    """
+    rows = table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    x = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256)).alias("x")
+    rows = rows.where(F.col("embedding").isNotNull() & finite & (F.size("embedding") > 0)).select("vec_id", x)
+    model = whitening.fit_whitening(rows.select("x"))
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    centred = F.zip_with("x", F.lit(model.sums), lambda x, total: x * model.n - total)
+    deviation = F.aggregate(centred, F.lit(0).cast("long"), lambda total, c: total + c * c)
+    found = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(model.whiten("x")).alias("at", "whitened"))
+    explained = F.lit((model.variances / model.total).tolist()).cast("array<double>")
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
