@@ -19,54 +19,56 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-NO_PAIR = 1 << 62
 KEPT = 1_000_000
 
 
-def merge_pairs(ids: list[int], pairs: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Merge adjacent ids, the leftmost pair of the lowest rank first, until no pair can be merged.
-
-    ``pairs`` has the rank and the merged id of each pair.
-    """
-    count = len(ids)
-    bits = max(0, count - 2).bit_length()
-    size = 1 << bits
-
-    def key(at: int, after: int) -> int:
-        pair = pairs.get((ids[at], ids[after]))
-        return pair[0] << bits | at if pair else NO_PAIR
-
-    tree = [NO_PAIR] * size + [key(at, at + 1) for at in range(count - 1)]
-    tree += [NO_PAIR] * (2 * size - len(tree))
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def put(at: int, value: int) -> None:
-        node = size + at
-        tree[node] = value
-        while node > 1:
-            value = min(value, tree[node ^ 1])
-            node >>= 1
-            if tree[node] == value:
-                break
-            tree[node] = value
-
-    ids, after, before = list(ids), list(range(1, count + 1)), list(range(-1, count - 1))
-    while tree[1] < NO_PAIR:
-        at = tree[1] & size - 1
-        gone = after[at]
-        ids[at] = pairs[ids[at], ids[gone]][1]
-        end = after[at] = after[gone]
-        if end < count:
+class Merges:
+    """Mergeable pairs of ids: ``pairs`` in the order of their rank, and the id that each gives."""
+
+    def __init__(self, pairs: list[tuple[int, int]], merged: list[int]):
+        self.merged = merged
+        # Both ids of a pair in one number: ids have less than 30 bits.
+        self.ranks = {left << 30 | right: rank for rank, (left, right) in enumerate(pairs)}
+
+    def apply(self, ids: list[int]) -> list[int]:
+        """Merge adjacent ids, the leftmost pair of the lowest rank first, until no pair can be merged."""
+        count, rank_of = len(ids), self.ranks.get
+        if count < 2:
+            return ids
+        bits = (count - 2).bit_length()
+        size = 1 << bits
+        none = len(self.merged) << bits
+        tree = [none] * (2 * size)
+        for at in range(count - 1):
+            if (rank := rank_of(ids[at] << 30 | ids[at + 1])) is not None:
+                tree[size + at] = rank << bits | at
+        for node in range(size - 1, 0, -1):
+            left, right = tree[2 * node], tree[2 * node + 1]
+            tree[node] = left if left < right else right
+        after, before = list(range(1, count + 1)), list(range(-1, count))
+        while (best := tree[1]) < none:
+            at = best & size - 1
+            gone = after[at]
+            ids[at], ids[gone] = self.merged[best >> bits], -1
+            end = after[at] = after[gone]
             before[end] = at
-            put(gone, NO_PAIR)
-            put(at, key(at, end))
-        else:
-            put(at, NO_PAIR)
-        if at:
-            put(before[at], key(before[at], at))
-        ids[gone] = -1
-    return [i for i in ids if i >= 0]
+            changed = [(at, end), (before[at], at)] if at else [(at, end)]
+            if end < count:
+                changed.append((gone, count))
+            for left, right in changed:
+                rank = rank_of(ids[left] << 30 | ids[right]) if right < count else None
+                node = size + left
+                low = none if rank is None else rank << bits | left
+                tree[node] = low
+                while node > 1:
+                    beside = tree[node ^ 1]
+                    if beside < low:
+                        low = beside
+                    node >>= 1
+                    if tree[node] == low:
+                        break
+                    tree[node] = low
+        return [i for i in ids if i >= 0]
 
 
 class BytePairs:
@@ -85,9 +87,8 @@ class BytePairs:
             raise ValueError(f"{path} is not a plain byte-pair vocabulary")
         vocabulary = model["vocab"]
         self.vocabulary, self.end = vocabulary, model["end_of_word_suffix"] or ""
-        self.pairs = {
-            (vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(model["merges"])
-        }
+        merges = model["merges"]
+        self.merges = Merges([(vocabulary[a], vocabulary[b]) for a, b in merges], [vocabulary[a + b] for a, b in merges])
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.special_cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         names = {i: token for token, i in (vocabulary | self.special).items()}
@@ -98,7 +99,7 @@ class BytePairs:
     def _piece(self, piece: str) -> list[int]:
         if (ids := self.pieces.get(piece)) is None:
             symbols = [*piece[:-1], piece[-1] + self.end]
-            ids = merge_pairs([self.vocabulary[s] for s in symbols if s in self.vocabulary], self.pairs)
+            ids = self.merges.apply([self.vocabulary[s] for s in symbols if s in self.vocabulary])
             self.pieces[piece] = ids
         return ids
 

@@ -5,7 +5,7 @@ import random
 
 from tokenizers import Tokenizer
 
-from cinedex.llm.bpe import decode, encode, merge_pairs
+from cinedex.llm.bpe import decode, encode, Merges
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made-up texts, some with control strings and odd characters.
@@ -31,12 +31,11 @@ def test_ids_and_texts_equal_the_library(spark):
 def test_merges_equal_a_search_of_all_pairs():
     chance = random.Random(7)
     for _ in range(300):
-        pairs = {}
-        for rank in range(30):
-            pairs.setdefault((chance.randrange(12), chance.randrange(12)), (rank, chance.randrange(12)))
-        ids = [chance.randrange(12) for _ in range(chance.randrange(1, 40))]
+        pairs = list({(chance.randrange(12), chance.randrange(12)) for _ in range(30)})
+        merged = [chance.randrange(12) for _ in pairs]
+        ids = [chance.randrange(12) for _ in range(chance.randrange(40))]
         expected = list(ids)
-        while possible := [(pairs[p][0], at) for at, p in enumerate(zip(expected, expected[1:])) if p in pairs]:
-            _, at = min(possible)
-            expected[at : at + 2] = [pairs[expected[at], expected[at + 1]][1]]
-        assert merge_pairs(ids, pairs) == expected
+        while possible := [(pairs.index(p), at) for at, p in enumerate(zip(expected, expected[1:])) if p in pairs]:
+            rank, at = min(possible)
+            expected[at : at + 2] = [merged[rank]]
+        assert Merges(pairs, merged).apply(ids) == expected
