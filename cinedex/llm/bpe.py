@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-KEPT = 1_000_000
+KEPT = 400_000
 
 
 class Merges:
@@ -94,26 +95,26 @@ class BytePairs:
         names = {i: token for token, i in (vocabulary | self.special).items()}
         self.tokens = pa.array([names.get(i) for i in range(max(names) + 1)])
         self.known: dict[str, bytes] = {"": b""}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         if (ids := self.pieces.get(piece)) is None:
             symbols = [*piece[:-1], piece[-1] + self.end]
-            ids = self.merges.apply([self.vocabulary[s] for s in symbols if s in self.vocabulary])
-            self.pieces[piece] = ids
+            merged = self.merges.apply([self.vocabulary[s] for s in symbols if s in self.vocabulary])
+            ids = self.pieces[piece] = pack(f"<{len(merged)}i", *merged)
         return ids
 
     def _word(self, word: str) -> bytes:
-        ids: list[int] = []
+        ids = b""
         for part in self.special_cut.split(word) if self.special_cut else [word]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids += pack("<i", self.special[part])
             elif part:
                 if self.rules.normalizer:
                     part = self.rules.normalizer.normalize_str(part)
                 for piece, _ in self.rules.pre_tokenizer.pre_tokenize_str(part):
                     ids += self._piece(piece)
-        return np.array(ids, "<i4").tobytes()
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as 32-bit numbers."""
