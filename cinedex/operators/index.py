@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cinedex.functions import patterns as P
 from cinedex.functions import wikitext as W
+from cinedex.operators.terms import term_grams
 from cinedex.session import path_exists
 
 # BM25 with k1 = 1.2 and b = 0.75 scores idf * tf / (tf + k1 * (1 - b + b * dl / avgdl)).
@@ -106,12 +107,17 @@ def term_scores(term_stats: DataFrame) -> DataFrame:
 
 @dataclass
 class KeywordIndex:
-    """An opened index: stored documents, postings and term statistics."""
+    """An opened index: stored documents, postings, term statistics and terms by the characters they hold."""
 
     docs: DataFrame
     postings: DataFrame
     term_stats: DataFrame
     path: str | None = None
+    grams: DataFrame | None = None
+
+    def term_grams(self) -> DataFrame:
+        """Terms by each run of characters they hold: the saved table, or one made from the terms."""
+        return term_grams(self.term_stats) if self.grams is None else self.grams
 
     @property
     def fields(self) -> tuple[str, ...]:
@@ -124,33 +130,36 @@ def build_index(docs: DataFrame, fields=P.SEARCH_FIELDS, unique_docs: bool = Tru
     return KeywordIndex(docs.select("doc_id", *fields), postings, build_term_stats(postings))
 
 
-def _write_postings(postings: DataFrame, path: str) -> None:
-    # Range partitioning on (field, term, doc_id) keeps files sorted by term
-    # for pruning, and splits a very common term across several files.
+def _write_sorted(rows: DataFrame, path: str, *keys: str) -> None:
+    # Ranges keep the files sorted for pruning, and split a very common key across several files.
     (
-        postings.repartitionByRange("field", "term", "doc_id")
-        .sortWithinPartitions("field", "term", "doc_id")
+        rows.repartitionByRange("field", *keys)
+        .sortWithinPartitions("field", *keys)
         .write.mode("overwrite")
         .partitionBy("field")
         .parquet(path)
     )
 
 
+def _write_postings(postings: DataFrame, path: str) -> None:
+    _write_sorted(postings, path, "term", "doc_id")
+
+
 def _write_term_stats(term_stats: DataFrame, path: str) -> None:
-    (
-        term_stats.repartitionByRange("field", "term")
-        .sortWithinPartitions("field", "term")
-        .write.mode("overwrite")
-        .partitionBy("field")
-        .parquet(path)
-    )
+    _write_sorted(term_stats, path, "term")
+
+
+def _write_grams(terms: DataFrame, path: str) -> None:
+    _write_sorted(term_grams(terms), path, "gram", "term")
 
 
 def save_index(index: KeywordIndex, path: str) -> None:
-    """Write documents, postings (by field, sorted by term) and statistics to a new folder."""
+    """Write documents, postings, statistics and terms by their characters to a new folder."""
     index.docs.write.mode("overwrite").parquet(os.path.join(path, "docs"))
     _write_postings(index.postings, os.path.join(path, "postings"))
     _write_term_stats(index.term_stats, os.path.join(path, "term_stats"))
+    stats = index.docs.sparkSession.read.schema(TERM_STATS).parquet(os.path.join(path, "term_stats"))
+    _write_grams(stats, os.path.join(path, "grams"))
 
 
 def build_and_save_index(
@@ -168,26 +177,43 @@ def build_and_save_index(
     _write_postings(build_postings(stored_docs, fields, unique_docs), os.path.join(path, "postings"))
     stored_postings = spark.read.parquet(os.path.join(path, "postings")).select("field", "term", "doc_id")
     _write_term_stats(build_term_stats(stored_postings), os.path.join(path, "term_stats"))
+    _write_grams(spark.read.schema(TERM_STATS).parquet(os.path.join(path, "term_stats")), os.path.join(path, "grams"))
     return load_index(spark, path)
 
 
 POSTINGS = "field string, term string, doc_id long"
 TERM_STATS = "field string, term string, df long, n_docs long"
+GRAMS = "field string, gram string, term string"
+LISTING = "number int, folder string, whole boolean"
 
 
-def _additions(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the changes added to a saved index, oldest first."""
+def _folders(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """The folder that holds the whole of a saved index, and those of changes added since, oldest first."""
     listed = os.path.join(path, "additions")
     if not path_exists(spark, listed):
-        return []
-    rows = spark.read.schema("number int, folder string").parquet(listed).orderBy("number").collect()
-    return [os.path.join(path, r.folder) for r in rows]
+        return path, []
+    base, additions = path, []
+    # One small row for each addition and compaction.
+    for row in spark.read.schema(LISTING).parquet(listed).orderBy("number").collect():
+        folder = os.path.join(path, row.folder)
+        if row.whole:
+            base, additions = folder, []
+        else:
+            additions.append(folder)
+    return base, additions
+
+
+def _list_folder(spark: SparkSession, path: str, folder: str, whole: bool) -> None:
+    """Show a finished folder to readers, in one step."""
+    listed = os.path.join(path, "additions")
+    number = spark.read.schema(LISTING).parquet(listed).count() if path_exists(spark, listed) else 0
+    spark.createDataFrame([(number, folder, whole)], LISTING).coalesce(1).write.mode("append").parquet(listed)
 
 
-def _current(spark: SparkSession, path: str, additions: list[str]) -> tuple[DataFrame, DataFrame]:
+def _current(spark: SparkSession, base: str, additions: list[str]) -> tuple[DataFrame, DataFrame]:
     """Documents and postings, each document as its last change left it."""
-    docs = spark.read.parquet(os.path.join(path, "docs"))
-    postings = spark.read.schema(POSTINGS).parquet(os.path.join(path, "postings")).select("field", "term", "doc_id")
+    docs = spark.read.parquet(os.path.join(base, "docs"))
+    postings = spark.read.schema(POSTINGS).parquet(os.path.join(base, "postings")).select("field", "term", "doc_id")
     if not additions:
         return docs, postings
     schema = f"doc_id long, doc {docs.drop('doc_id').schema.simpleString()}"
@@ -207,38 +233,80 @@ def _current(spark: SparkSession, path: str, additions: list[str]) -> tuple[Data
     return live([docs, *changed_docs]), live([postings, *added])
 
 
+def _current_stats(spark: SparkSession, base: str, additions: list[str]) -> DataFrame:
+    """Term statistics: those of the whole index, plus the differences that changes made."""
+    stats = spark.read.schema(TERM_STATS).parquet(os.path.join(base, "term_stats")).select("field", "term", "df", "n_docs")
+    if not additions:
+        return stats
+    # A difference without a term is that of the documents with the field.
+    changes = reduce(
+        DataFrame.unionByName,
+        [spark.read.schema(TERM_STATS).parquet(os.path.join(a, "term_changes")).select("field", "term", "df") for a in additions],
+    )
+    df = stats.select("field", "term", "df").union(changes.where("term is not null"))
+    df = df.groupBy("field", "term").agg(F.sum("df").alias("df")).where("df > 0")
+    n_docs = stats.groupBy("field").agg(F.max("n_docs").alias("n")).union(changes.where("term is null").select("field", "df"))
+    # One row for each field.
+    return df.join(F.broadcast(n_docs.groupBy("field").agg(F.sum("n").alias("n_docs"))), "field")
+
+
+def _term_changes(changes: DataFrame, fields: list[str]) -> DataFrame:
+    """What changed documents (doc_id, old, doc) add to the number of documents per term and per field."""
+
+    def counted(side: str, sign: int) -> DataFrame:
+        docs = changes.where(F.col(side).isNotNull()).select("doc_id", f"{side}.*")
+        return build_postings(docs, fields).withColumn("sign", F.lit(sign).cast("long"))
+
+    entries = counted("doc", 1).union(counted("old", -1))
+    of_terms = entries.groupBy("field", "term").agg(F.sum("sign").alias("df"))
+    of_fields = entries.select("field", "doc_id", "sign").distinct().groupBy("field").agg(F.sum("sign").alias("df"))
+    return of_terms.union(of_fields.select("field", F.lit(None).cast("string"), "df")).where("df != 0")
+
+
 def add_changes(spark: SparkSession, path: str, docs: DataFrame, doc_ids: DataFrame) -> None:
     """Make ``docs`` the documents of ``doc_ids`` in the saved index at ``path``.
 
     An id without a document is removed.  Only documents that differ from the
-    stored ones are written, with their postings, to a new folder; nothing
-    stored is touched.  Readers see the changes once the folder is listed,
-    which is the last step, so an index can be searched during a change and
-    after one that was cut short.  One writer at a time.
+    stored ones are written, with their postings and the differences they make
+    to the statistics, to a new folder; no stored posting is read.  Readers see
+    the changes once the folder is listed, which is the last step, so an index
+    can be searched during a change and after one that was cut short.  One
+    writer at a time.
     """
-    before = _additions(spark, path)
-    stored, _ = _current(spark, path, before)
+    stored, _ = _current(spark, *_folders(spark, path))
     fields = [c for c in stored.columns if c != "doc_id"]
     old = stored.join(doc_ids, "doc_id", "left_semi").select("doc_id", F.struct(*fields).alias("old"))
     new = docs.select("doc_id", F.struct(*fields).alias("doc"))
     folder = f"addition-{uuid.uuid4().hex}"
     target = os.path.join(path, folder)
-    changes = old.join(new, "doc_id", "full").where("not old <=> doc").select("doc_id", "doc")
+    changes = old.join(new, "doc_id", "full").where("not old <=> doc").select("doc_id", "old", "doc")
     changes.write.parquet(os.path.join(target, "changes"))
     changes = spark.read.schema(changes.schema).parquet(os.path.join(target, "changes"))
     if changes.isEmpty():
         return
-    changed = changes.where("doc is not null").select("doc_id", "doc.*")
-    _write_postings(build_postings(changed, fields), os.path.join(target, "postings"))
-    _, postings = _current(spark, path, [*before, target])
-    _write_term_stats(build_term_stats(postings), os.path.join(target, "term_stats"))
-    listing = spark.createDataFrame([(len(before), folder)], "number int, folder string").coalesce(1)
-    listing.write.mode("append").parquet(os.path.join(path, "additions"))
+    postings = build_postings(changes.where("doc is not null").select("doc_id", "doc.*"), fields)
+    _write_postings(postings, os.path.join(target, "postings"))
+    _write_grams(postings.select("field", "term").distinct(), os.path.join(target, "grams"))
+    _write_term_stats(_term_changes(changes, fields), os.path.join(target, "term_changes"))
+    _list_folder(spark, path, folder, whole=False)
+
+
+def compact_index(spark: SparkSession, path: str) -> KeywordIndex:
+    """Write the index at ``path`` as one whole again, with all changes in place; returns it reopened.
+
+    Readers switch to it when it is listed, in one step; those that have the
+    index open go on with the files they know, which stay.  One writer at a time.
+    """
+    folder = f"whole-{uuid.uuid4().hex}"
+    save_index(load_index(spark, path), os.path.join(path, folder))
+    _list_folder(spark, path, folder, whole=True)
+    return load_index(spark, path)
 
 
 def load_index(spark: SparkSession, path: str) -> KeywordIndex:
     """Reopen a saved index, with the changes added since."""
-    additions = _additions(spark, path)
-    docs, postings = _current(spark, path, additions)
-    stats = spark.read.schema(TERM_STATS).parquet(os.path.join(additions[-1] if additions else path, "term_stats"))
-    return KeywordIndex(docs, postings, stats.select("field", "term", "df", "n_docs"), path)
+    base, additions = _folders(spark, path)
+    docs, postings = _current(spark, base, additions)
+    # A term that no document holds any more may stay among these; it has no postings.
+    grams = [spark.read.schema(GRAMS).parquet(os.path.join(f, "grams")).select("field", "gram", "term") for f in (base, *additions)]
+    return KeywordIndex(docs, postings, _current_stats(spark, base, additions), path, reduce(DataFrame.union, grams))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinedex.operators.terms import close_strings
+
 SUGGESTION_EDITS = 2
 
 
@@ -30,41 +32,17 @@ def lookup_titles(lookups: DataFrame, directory: DataFrame, credits: DataFrame)
     )
 
 
-def deletion_variants(text: Column, max_deletes: int = SUGGESTION_EDITS) -> Column:
-    """Distinct strings obtained from ``text`` by deleting up to ``max_deletes`` characters."""
-
-    def drop_each(s: Column) -> Column:
-        n = F.length(s)
-        positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-        return F.transform(positions, lambda i: F.concat(F.substring(s, 1, i - 1), F.substring(s, i + 1, 1 << 30)))
-
-    variants = F.array(text)
-    level = F.array(text)
-    for _ in range(max_deletes):
-        level = F.array_distinct(F.flatten(F.transform(level, drop_each)))
-        variants = F.concat(variants, level)
-    return F.array_distinct(variants)
-
-
 def miss_suggestions(lookups: DataFrame, directory: DataFrame, k: int = 3) -> DataFrame:
-    """Up to ``k`` directory keys within two edits of each missed lookup.
-
-    Two strings within two edits share a string reachable from each by at
-    most two deletions, so requests and keys are joined on those deletion
-    variants (an equi-join, exact, with no pairing by length or by group) and
-    each candidate is then checked with ``levenshtein``.
-    """
-    keyed = lookups.where(F.col("title").isNotNull()).select("lookup_id", F.lower("title").alias("request"))
-    misses = keyed.join(directory, keyed.request == directory.title_key, "left_anti")
-    requests = misses.select("lookup_id", "request", F.explode_outer(deletion_variants(F.col("request"))).alias("v"))
-    keys = directory.select("title_key", F.explode_outer(deletion_variants(F.col("title_key"))).alias("v"))
-    candidates = requests.join(keys, "v").select("lookup_id", "request", "title_key").distinct()
-    pairs = candidates.select(
-        "lookup_id", "title_key", F.levenshtein("request", "title_key", SUGGESTION_EDITS).alias("edits")
-    ).where(F.col("edits") >= 0)
-    window = Window.partitionBy("lookup_id").orderBy("edits", "title_key")
-    ranked = pairs.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
-    return ranked.select("lookup_id", F.col("rank").cast("int"), "title_key", F.col("edits").cast("int"))
+    """Up to ``k`` directory keys within two edits of each missed lookup."""
+    keyed = lookups.where(F.col("title").isNotNull()).select("lookup_id", F.lower("title").alias("value"))
+    misses = keyed.join(directory, keyed.value == directory.title_key, "left_anti")
+    wanted = misses.select("value", F.lit(SUGGESTION_EDITS).alias("max_edits")).distinct()
+    pairs = close_strings(wanted, directory.select(F.col("title_key").alias("term")))
+    best = Window.partitionBy("value").orderBy("edits", "term")
+    ranked = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return misses.join(ranked, "value").select(
+        "lookup_id", F.col("rank").cast("int"), F.col("term").alias("title_key"), F.col("edits").cast("int")
+    )
 
 
 def prefix_suggestions(term_stats: DataFrame, prefix: str, k: int = 10) -> DataFrame:

@@ -1,16 +1,15 @@
-"""Batch pattern matching gives the same hits by every route as a brute-force matcher.
-
-Wildcards with a literal start are joined on their first characters, many
-fuzzy clauses go through deletion variants, and the rest are tested against
-every term; each route is forced in turn and compared with plain Python.
-"""
+"""Pattern and fuzzy matching give the same hits as a comparison with every term in plain Python."""
 
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinedex.operators import batch as B
 from cinedex.operators import index as I
+from cinedex.operators import search as S
+from cinedex.operators import terms as T
 
 TITLES = [
     "a", "ab", "abc", "abd", "ba", "a*b", "a?b", "aab", "night harbor", "nïght harbor",
@@ -92,22 +91,39 @@ def answers(index, requests):
     return got
 
 
-def test_default_routes_match_brute_force(corpus):
+def test_batch_matches_brute_force(corpus):
     index, requests, want = corpus
-    assert len(FUZZY) >= B.FUZZY_VARIANT_MIN_SPECS
     assert answers(index, requests) == want
 
 
-def test_scan_route_matches_brute_force(corpus, monkeypatch):
-    index, requests, want = corpus
-    monkeypatch.setattr(B, "PREFIX_KEY_LEN", 1000)
-    monkeypatch.setattr(B, "FUZZY_VARIANT_MIN_SPECS", 10**9)
-    assert answers(index, requests) == want
-
-
-def test_short_prefix_keys_and_shuffled_variants_match(corpus, monkeypatch):
-    index, requests, want = corpus
-    monkeypatch.setattr(B, "PREFIX_KEY_LEN", 1)
-    monkeypatch.setattr(B, "FUZZY_VARIANT_MIN_SPECS", 1)
-    monkeypatch.setattr(B, "FUZZY_BROADCAST_SPECS", 0)
-    assert answers(index, requests) == want
+def test_single_searches_match_brute_force(corpus):
+    index, _, want = corpus
+    for first, match, patterns in ((1, S.match_wildcard, WILDCARDS), (201, S.match_regex, REGEXES)):
+        for query, pattern in enumerate(patterns, first):
+            found = {r.doc_id for r in match(index, "title", pattern).collect()}
+            assert found == set(want.get(query, {})), pattern
+
+
+def test_only_terms_with_the_literal_text_are_tested(spark):
+    patterns = {
+        ("wildcard", "*harbor*"): ["har", "arb", "rbo", "bor"],
+        ("wildcard", "a?"): [],
+        ("wildcard", "*ab"): ["ab" + T.END],
+        ("regex", ".*harbor"): ["har", "arb", "rbo", "bor", "or" + T.END],
+        ("regex", "nigh?t{2}s+ea(x|y)"): [],
+        ("regex", "night?s+ea(x)?"): [T.START + "ni", "nig", "igh"],
+        ("regex", "tree+tops[ab]"): [T.START + "tr", "tre", "ree", "top", "ops"],
+        ("regex", r"abc\\d.*"): [T.START + "ab", "abc"],
+    }
+    rows = spark.createDataFrame(list(patterns), "kind string, value string")
+    found = rows.select("kind", "value", T.required_grams(F.col("kind"), F.col("value")).alias("grams")).collect()
+    assert {(r.kind, r.value): r.grams for r in found} == patterns
+
+
+def test_close_strings_match_brute_force(spark):
+    chance = random.Random(3)
+    words = sorted({"".join(chance.choice("ab") for _ in range(chance.randrange(9))) for _ in range(160)} | {"", "é🎬a", "e🎬"})
+    wanted = [(w, e) for w in words[::2] for e in (0, 1, 2)]
+    pairs = T.close_strings(spark.createDataFrame(wanted, "value string, max_edits int"), spark.createDataFrame([(w,) for w in words], "term string"))
+    found = {(r.value, r.max_edits, r.term): r.edits for r in pairs.collect()}
+    assert found == {(v, e, t): levenshtein(v, t) for v, e in wanted for t in words if levenshtein(v, t) <= e}
