@@ -139,9 +139,9 @@ def cast_section(text: Column) -> Column:
         lines,
         lambda l: F.struct(
             F.trim(
-                F.regexp_replace(F.regexp_extract(l, r"^\*(.*?) as ", 1), r"\[\[|\]\]", "")
+                F.regexp_replace(F.regexp_extract(l, r"(?s)^\*(.*?) as ", 1), r"\[\[|\]\]", "")
             ).alias("actor"),
-            F.when(F.instr(l, " as ") > 0, _section_character(F.regexp_extract(l, r"^.*? as (.*)$", 1)))
+            F.when(F.instr(l, " as ") > 0, _section_character(F.regexp_extract(l, r"(?s)^.*? as (.*)\z", 1)))
             .otherwise(F.lit(""))
             .alias("character"),
             (F.instr(l, " as ") > 0).alias("has_as"),

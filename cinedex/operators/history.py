@@ -1,13 +1,17 @@
-"""Revision history: how each revision of a film page changed its credits."""
+"""Revision history: how each revision changed a film's credits, and when each credit stood."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinedex.functions import patterns as P
 from cinedex.functions import wikitext as W
-from cinedex.operators.extract import with_crew
+from cinedex.operators.extract import film_credits, with_crew
+from cinedex.operators.numbering import numbered
+from cinedex.session import stored
 
 
 def predecessors(revisions: DataFrame) -> DataFrame:
@@ -77,3 +81,39 @@ def credit_changes(revisions: DataFrame, roles=P.ROLES) -> DataFrame:
     rows = both.select("page_id", "rev_id", F.explode_outer(F.flatten(F.array(*changes))).alias("c"))
     rows = rows.where(F.col("c").isNotNull())
     return rows.select("page_id", "rev_id", "c.role", "c.person", "c.change")
+
+
+def credit_periods(revisions: DataFrame) -> DataFrame:
+    """Every unbroken period in which a page credited a person in a role.
+
+    A page's state changes at each time it has a revision; of several at one
+    time the greatest ``rev_id`` counts.  ``valid_to`` is exclusive, and NULL
+    while the latest state has the credit.  States are numbered in parallel and
+    each credit is joined to the states before and after, so a much-edited page
+    is spread over all tasks; only the ends of periods are sorted per credit.
+    """
+    states = revisions.groupBy("page_id", F.col("rev_ts").alias("since")).agg(F.max("rev_id").alias("rev_id"))
+    states = stored(numbered(states, "page_id", "since").select("page_id", "since", "rev_id", "number"), "states")
+    films = revisions.where(W.is_film(F.col("text"))).select("rev_id", "text")
+    crews = with_crew(films).select(F.col("rev_id").alias("page_id"), "crew")
+    credits = film_credits(crews).select(F.col("page_id").alias("rev_id"), "role", "person").distinct()
+    held = stored(states.join(credits, "rev_id").select("page_id", "role", "person", "number", "since"), "held")
+
+    key = ["page_id", "role", "person"]
+    after = held.select(*key, (F.col("number") + 1).alias("number"))
+    before = held.select(*key, (F.col("number") - 1).alias("number"))
+    starts = held.join(after, [*key, "number"], "left_anti").select(*key, F.col("since").alias("valid_from"))
+    lasts = held.join(before, [*key, "number"], "left_anti").select(*key, (F.col("number") + 1).alias("number"))
+    ends = lasts.join(states.select("page_id", "number", "since"), ["page_id", "number"], "left")
+    ends = ends.select(*key, F.col("since").alias("valid_to"))
+    # The periods of a credit don't overlap, so its first start belongs to its first end, and so on.
+    by_key = Window.partitionBy(*key)
+    starts = starts.withColumn("period", F.row_number().over(by_key.orderBy("valid_from")))
+    ends = ends.withColumn("period", F.row_number().over(by_key.orderBy(F.col("valid_to").asc_nulls_last())))
+    return starts.join(ends, [*key, "period"]).select(*key, "valid_from", "valid_to")
+
+
+def credits_as_of(periods: DataFrame, when: datetime) -> DataFrame:
+    """The credits (page_id, role, person) that stood at a time."""
+    stood = (F.col("valid_from") <= F.lit(when)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(when)))
+    return periods.where(stood).select("page_id", "role", "person")

@@ -13,6 +13,7 @@ that grows with its input: the default person is the most credited one.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ from cinedex.operators import index as I
 from cinedex.operators import lookup as L
 from cinedex.operators import redirects as RD
 from cinedex.operators import search as S
+from cinedex.operators import similar as SF
 from cinedex.operators import stats as ST
-from cinedex.session import fresh_dir
+from cinedex.session import fresh_dir, stored
 from cinedex.sources import credit_report as CR
 from cinedex.sources import parsed_csv as CSV
 from cinedex.sources import revisions as R
@@ -272,6 +274,24 @@ def credit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.credit_changes(revisions(spark, tables_dir))
 
 
+def credit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of periods in which each crew credit stood, and read it back."""
+    return stored(H.credit_periods(revisions(spark, tables_dir)), "credit-history")
+
+
+def credits_as_of(spark: SparkSession, tables_dir: str, when: datetime | None = None) -> DataFrame:
+    """Crew credits as they stood at a time, by default midway through the revisions."""
+    when = when or default_cutoff(revisions(spark, tables_dir))
+    history = credit_history(spark, tables_dir)
+    return H.credits_as_of(history, when) if when else history.select("page_id", "role", "person")
+
+
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each film the ten others that share the most people with it, crew and cast alike."""
+    extracted = stored_films(spark, tables_dir)
+    return SF.similar_films(G.film_person_edges(X.film_credits(extracted), X.cast_rows(extracted)))
+
+
 # ------------------------------------------------------------------- index
 
 
@@ -404,7 +424,7 @@ def title_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def title_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     extracted = stored_films(spark, tables_dir)
     lookups = R.read_table(spark, tables_dir, "title_lookups")
-    return L.lookup_titles(lookups, CR.title_directory(extracted), X.film_credits(extracted))
+    return L.lookup_titles(lookups, CR.title_directory(extracted), extracted)
 
 
 def lookup_miss_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,6 +432,13 @@ def lookup_miss_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.miss_suggestions(lookups, CR.title_directory(films(spark, tables_dir)))
 
 
+def title_lookup_suggestions_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles that share the longest start with a missed lookup that no title comes close to."""
+    lookups = R.read_table(spark, tables_dir, "title_lookups")
+    directory = CR.title_directory(stored_films(spark, tables_dir))
+    return L.longest_prefix_suggestions(lookups, directory, L.miss_suggestions(lookups, directory).select("lookup_id"))
+
+
 # ------------------------------------------------------------ credit report
 
 

@@ -89,6 +89,12 @@ def test_cast_section_long_character_cut_to_two_words(spark):
     assert [(r.actor, r.character) for r in rows] == [("Eve Lund", "One Two")]
 
 
+def test_cast_section_keeps_lines_with_other_separators(spark):
+    text = "{{Infobox film\n}}\n==cast==\n* Eve\u2028Lund as Rook\n* Ben Ito as Tom\x85Reed, x\n"
+    rows = X.cast_section(pages_df(spark, [(1, "T", text)])).orderBy("pos").collect()
+    assert [(r.actor, r.character) for r in rows] == [("Eve\u2028Lund", "Rook"), ("Ben Ito", "Tom\x85Reed")]
+
+
 def test_cast_mentions_whole_page(spark):
     films = X.extract_films(pages_df(spark, [(1, "T", CAST_TEXT)]))
     rows = X.cast_rows(films).orderBy("pos").collect()

@@ -1,8 +1,13 @@
 """Credit changes between revisions, checked against a brute-force walk of each page's history."""
 
 import datetime as dt
+import random
 
+from pyspark.sql import functions as F
+
+from cinedex.functions.wikitext import is_film
 from cinedex.operators import history as H
+from cinedex.operators.extract import film_credits, with_crew
 
 
 def film(director=(), writer=()):
@@ -59,3 +64,34 @@ def test_credit_changes_match_brute_force(spark):
     assert len(got) == len(set(got))
     assert set(got) == brute_force()
     assert (1, 13, "director", "Ada Hale", "removed") not in set(got)  # its predecessor is not a film
+
+
+def test_periods_equal_a_walk_through_time(spark):
+    chance = random.Random(6)
+    day = dt.datetime(2020, 1, 1)
+    rows = []
+    for rev in range(1, 140):
+        # Page 1 has most revisions; some share a time, some have no text or are no film.
+        page, at = (1 if rev % 4 else rev % 3 + 2), day + dt.timedelta(hours=chance.randrange(90))
+        names = chance.sample(["Ada Hale", "Ben Ito", "Cleo Moor"], chance.randrange(4))
+        film = "{{Infobox film\n| director = " + "<br>".join(f"[[{n}]]" for n in names) + "\n| music = [[Ada Hale]]\n}}\n"
+        rows.append((page, rev, at, chance.choice([film, film, film, film, None, "no film"])))
+    revs = spark.createDataFrame(rows + rows[:20], "page_id long, rev_id long, rev_ts timestamp, text string")
+    periods = H.credit_periods(revs).collect()
+    assert all(p.valid_to is None or p.valid_from < p.valid_to for p in periods)
+    credits = {}
+    for r in film_credits(with_crew(revs.where(is_film(F.col("text")))).select(F.col("rev_id").alias("page_id"), "crew")).collect():
+        credits.setdefault(r.page_id, set()).add((r.role, r.person))
+    for hour in range(-1, 92):
+        now = day + dt.timedelta(hours=hour)
+        expected = set()
+        for page in {r[0] for r in rows}:
+            past = [(at, rev) for p, rev, at, _ in rows if p == page and at <= now]
+            expected |= {(page, *c) for c in credits.get(max(past)[1], ())} if past else set()
+        stood = [(p.page_id, p.role, p.person) for p in periods if p.valid_from <= now and (p.valid_to is None or now < p.valid_to)]
+        assert len(stood) == len(set(stood)) and set(stood) == expected
+    # A period ends only where the credit does.
+    assert not {(p.page_id, p.role, p.person, p.valid_to) for p in periods} & {(p.page_id, p.role, p.person, p.valid_from) for p in periods}
+    now = day + dt.timedelta(hours=40)
+    stood = {(p.page_id, p.role, p.person) for p in periods if p.valid_from <= now and (p.valid_to is None or now < p.valid_to)}
+    assert {tuple(r) for r in H.credits_as_of(H.credit_periods(revs), now).collect()} == stood
