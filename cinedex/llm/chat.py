@@ -38,12 +38,15 @@ class Template:
 
     def __post_init__(self) -> None:
         marks = [m.strip() for t in [*self.turns.values(), self.other] for m in (t.before, t.after)]
-        marks = sorted({m for m in [*marks, self.named] if m}, key=len, reverse=True)
-        object.__setattr__(self, "controls", re.compile("|".join(map(re.escape, [*marks, "\\"]))))
+        marks = "|".join(re.escape(m) for m in {*marks, self.named} if m)
+        object.__setattr__(self, "controls", re.compile(rf"\\|(?=(?:{marks})).", re.S))
 
     def escape(self, text: str) -> str:
-        """``text`` with a backslash before each control string and backslash."""
-        return self.controls.sub(lambda m: "\\" + m[0], text)
+        """``text`` with a backslash after the first character of each control string, and each backslash doubled.
+
+        So no control string stands in the result.
+        """
+        return self.controls.sub(lambda m: m[0] + "\\", text)
 
     def unescape(self, text: str) -> str:
         return re.sub(r"\\(.)", r"\1", text, flags=re.S)

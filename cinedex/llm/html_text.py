@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,14 +22,17 @@ TOKEN = re.compile(
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
-# Elements that never hold an article's text.
-OTHER_TAGS = frozenset("head nav footer aside form button select menu dialog iframe object".split())
-# Words in a class, id or role that mark page furniture.
+# Elements whose text is never part of an article.
+CONTROLS = frozenset("head button select menu dialog iframe object".split())
+# Elements that mostly hold page furniture.
+OTHER_TAGS = frozenset("nav footer aside form".split())
+# Words that mark page furniture where a class, an id or a role consists of them and of NEUTRAL words.
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice notices menu nav "
     "navbar navigation breadcrumb breadcrumbs sidebar footer comment comments reply replies related share sharing social "
     "newsletter subscribe login popup modal copyright complementary contentinfo".split()
 )
+NEUTRAL = frozenset("area bar block bottom box buttons container form inner item items left links list main page post posts right section site top widget wrap wrapper".split())
 HEADERS = frozenset("header masthead".split())
 ARTICLES = frozenset("article main".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,26 +47,55 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 SMOOTHING = np.array([1, 4, 6, 4, 1]) / 16
 ARTICLE_WEIGHT = 3.0
+# What the text of page furniture and of link lists counts, compared with other text.
+OTHER_WEIGHT = 0.002
 
 
-def _text_nodes(page: str) -> tuple[list[tuple[int, int, str]], list[int], list[int], list[bool], list[bool]]:
-    """(element, block, text) in page order; of each element parent, path, and whether in or around an article."""
-    parent, path, article, holds = [0], [0], [False], [True]
+def _marked(attributes: str, names: frozenset[str]) -> bool:
+    """Whether a class, an id or a role says ``names``, maybe with neutral words."""
+    for match in NAMES.finditer(attributes):
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            if words & names and words <= names | NEUTRAL:
+                return True
+    return False
+
+
+@dataclass
+class _Page:
+    """Text nodes (element, block, text) in page order, and what is known of each element."""
+
+    nodes: list[tuple[int, int, str]]
+    parent: list[int]
+    path: list[int]
+    tag: list[str]
+    article: list[bool]
+    other: list[bool]
+
+
+def _parse(text: str) -> _Page:
+    page = _Page([], [0], [0], [""], [False], [False])
     paths: dict[tuple[int, str], int] = {}
     stack: list[tuple[str, int, bool]] = [("", 0, False)]
-    nodes, block, at = [], 0, 0
+    opened: Counter[str] = Counter()
+    block = at = 0
 
-    def close(names: set[str] | frozenset[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in names:
-                del stack[depth:]
-                return
-            if stack[depth][0] not in INLINE and stack[depth][0] != "p":
-                return
+    def close_from(depth: int) -> None:
+        opened.subtract(tag for tag, _, _ in stack[depth:])
+        del stack[depth:]
 
-    for match in TOKEN.finditer(page):
+    def close(names: set[str]) -> None:
+        if any(opened[name] for name in names):
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth][0] in names:
+                    return close_from(depth)
+                if stack[depth][0] not in INLINE and stack[depth][0] != "p":
+                    return None
+        return None
+
+    for match in TOKEN.finditer(text):
         if match.start() > at and not stack[-1][2]:
-            nodes.append((stack[-1][1], block, page[at : match.start()]))
+            page.nodes.append((stack[-1][1], block, text[at : match.start()]))
         at = match.end()
         if not match[3]:
             continue
@@ -69,72 +103,99 @@ def _text_nodes(page: str) -> tuple[list[tuple[int, int, str]], list[int], list[
         if tag not in INLINE:
             block += 1
         if match[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
+            if opened[tag]:
+                close_from(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth][0] == tag))
             continue
         if tag in VOID:
             if tag == "br" and not stack[-1][2]:
-                nodes.append((stack[-1][1], block, " "))
+                page.nodes.append((stack[-1][1], block, " "))
             continue
         if tag not in INLINE:
             close(ENDS.get(tag, {"p"}))
         if match[4].rstrip().endswith("/"):
             continue
-        names = {w for m in NAMES.finditer(match[4]) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
         _, above, hidden = stack[-1]
-        inside = article[above] or tag in ARTICLES
-        whole = tag in ARTICLES or tag == "body"
-        hidden = hidden or tag in OTHER_TAGS or not whole and bool(names & OTHER_NAMES)
-        hidden = hidden or not inside and (tag in HEADERS or not whole and bool(names & HEADERS))
-        key = (path[above], " ".join([tag, *sorted(names)]))
-        stack.append((tag, len(parent), hidden))
-        parent.append(above)
-        path.append(paths.setdefault(key, len(paths) + 1))
-        article.append(inside)
-        holds.append(not article[above] and tag not in INLINE and tag not in PARAGRAPHS)
-    if at < len(page) and not stack[-1][2]:
-        nodes.append((stack[-1][1], block, page[at:]))
-    return nodes, parent, path, article, holds
+        inside = page.article[above] or tag in ARTICLES
+        other = tag in OTHER_TAGS or not inside and tag in HEADERS
+        if tag not in ARTICLES and tag != "body":
+            other = other or _marked(match[4], OTHER_NAMES if inside else OTHER_NAMES | HEADERS)
+        stack.append((tag, len(page.parent), hidden or tag in CONTROLS))
+        opened[tag] += 1
+        page.parent.append(above)
+        names = " ".join(sorted({m[1] or m[2] or m[3] or "" for m in NAMES.finditer(match[4])}))
+        page.path.append(paths.setdefault((page.path[above], f"{tag} {names}"), len(paths) + 1))
+        page.tag.append(tag)
+        page.article.append(inside)
+        page.other.append(other)
+    if at < len(text) and not stack[-1][2]:
+        page.nodes.append((stack[-1][1], block, text[at:]))
+    return page
+
+
+def _summed(values: np.ndarray, parent: list[int]) -> np.ndarray:
+    """Values of each element with all elements in it."""
+    values = values.tolist()
+    for element in range(len(parent) - 1, 0, -1):
+        values[parent[element]] += values[element]
+    return np.array(values)
+
+
+def _inherited(own: np.ndarray, parent: list[int]) -> np.ndarray:
+    """Whether each element or one around it is marked."""
+    own = own.tolist()
+    for element in range(1, len(parent)):
+        own[element] = own[element] or own[parent[element]]
+    return np.array(own)
 
 
 def main_text(page: str | None) -> str:
     """The main text of an HTML page: its blocks in page order, joined by one space.
 
     Text is summed per root-to-leaf tag path: characters per text node, fused
-    with punctuation per node and with whether the page marks the path as an
-    article.  The ratios are smoothed in page order, and nodes on paths of at
-    least a third of the length-weighted mean are content.  The smallest
-    element that holds nine tenths of the content is the article, and all text
-    in it counts, short headings too.  Menus, forms, adverts, comments and
-    other page furniture are left out beforehand by their tag, class, id or role.
+    with punctuation per node.  Text of an article element counts more; that of
+    menus, forms, comments and other page furniture, known by tag, class, id or
+    role, and of lists of links counts less.  The ratios are smoothed in page
+    order, and nodes on paths of at least a third of the length-weighted mean
+    are content.  The smallest element that holds nine tenths of the content is
+    the article.  All text in it counts, short headings too, except for
+    furniture and link lists that hold less than half of it, and for sections
+    of several nodes without any content.
     """
-    nodes, parent, path, article, holds = _text_nodes(page or "")
-    nodes = [(element, block, html.unescape(text)) for element, block, text in nodes]
+    found = _parse(page or "")
+    parent, tags, size = found.parent, np.array(found.tag), len(found.parent)
+    nodes = [(element, block, html.unescape(text)) for element, block, text in found.nodes]
     filled = [(element, text) for element, _, text in nodes if text.strip()]
     if not filled:
         return ""
     elements = np.array([e for e, _ in filled])
     chars = np.array([len(" ".join(t.split())) for _, t in filled], float)
     marks = np.array([len(PUNCTUATION.findall(t)) for _, t in filled], float)
-    _, on = np.unique(np.array(path)[elements], return_inverse=True)
+
+    linked = _inherited(tags == "a", parent)[elements]
+    text_in, links_in, nodes_in = (_summed(np.bincount(elements, w, size), parent) for w in (chars, chars * linked, linked * 1.0))
+    link_list = (nodes_in >= 3) & (links_in > 0.6 * text_in) & ~np.isin(tags, [*INLINE, "", "html", "body"])
+    other = np.array(found.other) | link_list
+
+    _, on = np.unique(np.array(found.path)[elements], return_inverse=True)
     count = np.bincount(on)
     fused = np.bincount(on, chars) / count * (1 + np.bincount(on, marks) / count)
-    score = fused[on] * np.where(np.array(article)[elements], ARTICLE_WEIGHT, 1.0)
+    weight = np.where(np.array(found.article), ARTICLE_WEIGHT, 1.0) * np.where(_inherited(other, parent), OTHER_WEIGHT, 1.0)
+    score = fused[on] * weight[elements]
     smooth = np.convolve(np.pad(score, 2, "edge"), SMOOTHING, "valid")
     ratio = np.bincount(on, smooth) / count
     content = ratio[on] >= np.average(smooth, weights=chars) / 3
-    held = np.bincount(elements[content], chars[content] * score[content], len(parent))
-    for element in range(len(parent) - 1, 0, -1):
-        held[parent[element]] += held[element]
+    held = _summed(np.bincount(elements[content], chars[content] * score[content], size), parent)
+
+    holds = ~np.isin(tags, [*INLINE, *PARAGRAPHS])
     body, least = 0, 0.9 * held[0]
-    for element in range(1, len(parent)):
-        if holds[element] and parent[element] == body and held[element] >= least:
+    for element in range(1, size):
+        if parent[element] == body and held[element] >= least and holds[element] and not found.article[body]:
             body = element
-    inside = [False] * len(parent)
-    for element in range(len(parent)):
-        inside[element] = element == body or element > 0 and inside[parent[element]]
+    bare = np.isin(tags, ["div", "section"]) & (held == 0) & (_summed(np.bincount(elements, minlength=size), parent) >= 3)
+    dropped = (other & (held < 0.5 * held[body])) | bare
+    inside = [False] * size
+    for element in range(size):
+        inside[element] = element == body or element > 0 and inside[parent[element]] and not dropped[element]
     blocks: dict[int, list[str]] = {}
     for element, block, text in nodes:
         if inside[element]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinedex.llm.common import saved
@@ -138,7 +138,7 @@ class QualityModel:
         total = -float(n @ self.tables[lang].log_probability(grams)) if len(grams) else 0.0
         return (total + self.weight * self.usual.get(lang, 0.0)) / (int(n.sum()) + self.weight)
 
-    def score(self, docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    def score(self, docs: DataFrame, text_col: Column | str = "text", lang_col: Column | str = "lang") -> DataFrame:
         """``docs`` with a struct column ``quality``: perplexity, limit and accepted.
 
         A language without trusted text is judged by the model of all trusted
@@ -158,6 +158,12 @@ class QualityModel:
 
         return docs.withColumn("quality", judge(text_col, lang_col))
 
+    def accepted(self, docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+        """The accepted rows of ``docs``, with all their columns as they were."""
+        rows = docs.select(F.struct("*").alias("row"))
+        judged = self.score(rows, F.col("row")[text_col], F.col("row")[lang_col])
+        return judged.where("quality.accepted").select("row.*")
+
 
 def trusted_sample(docs: DataFrame, trusted: DataFrame | None, per_language: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     """At most ``per_language`` trusted texts of each language: (lang, text, place), with place from 1.
@@ -189,38 +195,46 @@ def fit_quality(
     lang_col: str = "lang",
     per_language: int = 2000,
     quantile: float = 0.99,
-    slack: float = 1.2,
+    allowance: float = 0.9,
     weight: int = 60,
 ) -> QualityModel:
     """A model of the documents whose ids are in ``trusted`` (by default all).
 
-    At most ``per_language`` trusted texts of each language, drawn by hash, are
-    used, so the model's size is bounded.  Four fifths train the n-gram model.
-    The ``quantile`` of the log perplexity of the others, times ``slack``, is
-    the language's limit.  ``weight`` characters of usual text are added to
-    every text, so that a few odd characters do not condemn a short one.
-    Rows without an id or a text teach nothing; rows that share an id count as
-    one document.
+    At most ``per_language`` trusted texts of each language, drawn by hash,
+    train the n-gram model, so its size is bounded.  A language's limit is the
+    ``quantile`` of the log perplexity of all its trusted documents, raised by
+    the share ``allowance / sqrt(n)``: few documents tell little about the
+    rarest, and for many the raise vanishes.  ``weight``
+    characters of usual text are added to every text, so that a few odd
+    characters do not condemn a short one.  Rows without an id or a text teach
+    nothing; rows that share an id count as one document in training.
     """
     sample = saved(trusted_sample(docs, trusted, per_language, id_col, text_col, lang_col), "trusted")
     sample = sample.union(sample.where(F.col("lang") != ANY).withColumn("lang", F.lit(ANY)))
-    held = F.col("place") % 5 == 0
-    found = kneser_ney(trigram_counts(sample.where(~held).select("lang", "text"))).toPandas()
+    found = kneser_ney(trigram_counts(sample.select("lang", "text"))).toPandas()
     tables = {str(lang): _tables(rows) for lang, rows in found.groupby("lang")}
+    if not tables:
+        return QualityModel({}, {}, {}, weight)
     model = QualityModel(tables, {}, {}, 0)
 
     @F.pandas_udf("double")
     def surprise(texts: pd.Series, langs: pd.Series) -> pd.Series:
         return pd.Series([model.surprise(t, g) for t, g in zip(texts, langs)], dtype=float)
 
-    tried = sample.where(held).select("lang", surprise("text", "lang").alias("value"), F.length("text").alias("n"))
+    # Texts are judged where they are; only their figures are joined and gathered.
+    tried = docs.where(F.length(text_col) > 0).select(
+        F.col(id_col).alias("id"), F.coalesce(lang_col, F.lit(ANY)).alias("lang"), surprise(text_col, lang_col).alias("value"), F.length(text_col).alias("n")
+    )
+    if trusted is not None:
+        tried = tried.join(trusted.select(F.col(id_col).alias("id")), "id", "left_semi")
+    tried = saved(tried.select("lang", "value", "n"), "tried")
+    tried = tried.union(tried.where(F.col("lang") != ANY).withColumn("lang", F.lit(ANY)))
     usual = {r.lang: r.value for r in tried.groupBy("lang").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")).collect()}
-    for lang in tables:
-        usual.setdefault(lang, usual.get(ANY, 5.0))
-    means = F.create_map(*[F.lit(x) for pair in usual.items() for x in pair]) if usual else F.lit(None)
+    usual = {lang: usual.get(lang, usual.get(ANY, 5.0)) for lang in tables}
+    means = F.create_map(*[F.lit(x) for pair in usual.items() for x in pair])
     drawn = (F.col("value") * F.col("n") + means[F.col("lang")] * weight) / (F.col("n") + weight)
-    limits = tried.groupBy("lang").agg(F.percentile(drawn, F.lit(quantile)).alias("most")).collect() if usual else []
-    limit = {r.lang: r.most * slack for r in limits}
+    limits = tried.where(F.col("lang").isin(list(tables))).groupBy("lang").agg(F.percentile_approx(drawn, F.lit(quantile), F.lit(10_000)).alias("most"), F.count("*").alias("n"))
+    limit = {r.lang: r.most * (1 + allowance / r.n**0.5) for r in limits.collect()}
     return QualityModel(tables, usual, {k: limit.get(k, limit.get(ANY, usual[k] * 2)) for k in usual}, weight)
 
 

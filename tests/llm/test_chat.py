@@ -20,6 +20,14 @@ def test_any_text_survives():
         assert INSTRUCT.read("".join(s for t in turns for s, _ in INSTRUCT.segments(*t))) == turns
 
 
+def test_no_control_string_stands_in_a_text():
+    marks = [m for m in PIECES if len(m) > 2]
+    draw = random.Random(2)
+    for _ in range(3000):
+        escaped = INSTRUCT.escape("".join(draw.choices([*PIECES, "[[INST]", "<</s>"], k=6)))
+        assert not [m for m in marks if m in escaped]
+
+
 def test_digests(spark):
     # Made-up chat turns.
     rows = [

@@ -1,5 +1,10 @@
 """Main text of small pages made up for the test."""
 
+import time
+
+import pytest
+
+from cinedex.llm import html_text
 from cinedex.llm.html_text import main_text, page_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>, x. y";</script></head>
@@ -28,3 +33,32 @@ def test_odd_pages(spark):
     rows = [(None,), ("",), ("<p>",), ("no markup < here.",), ("<a href='x>y'>link</a>",), (deep,)]
     df = spark.createDataFrame(rows, "html string")
     assert [r[0] for r in df.select(page_text("html")).collect()] == ["", "", "", "no markup < here.", "link", "text."]
+
+
+LONG = "A sentence with several words, and a comma. " * 6
+STORY = f"<h2>Title</h2><p>{LONG}</p><p>{LONG}</p><p>Short.</p>"
+STORY_TEXT = f"Title {LONG}{LONG}Short."
+
+
+@pytest.mark.parametrize("page", [
+    f'<body><nav><a>Home</a></nav><div class="content has-sidebar">{STORY}</div></body>',
+    f'<div class="post comments-open">{STORY}</div><div class="comments-list"><p>Well said, thanks.</p></div>',
+    f'<div id="share-prices-today">{STORY}</div><footer>Imprint, terms.</footer>',
+    f"<form>{STORY}<button>Send</button></form>",
+    f"<div><ul><li><a>One story</a></li><li><a>Two stories</a></li><li><a>Three</a></li></ul>{STORY}</div>",
+    "<article>" + STORY + '<div class="talk">' + "<div><b>Al</b><p>Nice one</p></div>" * 3 + "</div></article>",
+])
+def test_names_alone_decide_nothing(page):
+    assert main_text(page) == STORY_TEXT
+
+
+def test_ratios_decide(monkeypatch):
+    page = "<article>" + STORY + '<div class="talk">' + "<div><b>Al</b><p>Nice one</p></div>" * 3 + "</div></article>"
+    monkeypatch.setattr(html_text, "SMOOTHING", html_text.SMOOTHING * 0)
+    assert main_text(page) != STORY_TEXT
+
+
+def test_deeply_nested_page_takes_linear_time():
+    start = time.process_time()
+    assert main_text("<div></span>" * 80_000 + "text.") == "text."
+    assert time.process_time() - start < 10
