@@ -14,8 +14,8 @@ from cinedex.llm.common import saved, table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents within their language's perplexity limit."""
-    return jobs.quality_model(spark, folder, docs).score(docs).where("quality.accepted").select(docs.columns)
+    """Documents within their language's perplexity limit, and those without a text."""
+    return jobs.quality_model(spark, folder, docs).accepted(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
