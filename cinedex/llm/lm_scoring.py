@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,8 @@ from cinedex.llm.common import saved
 
 BACKOFF = 0.4
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Ids use the upper 56 bits, the lowest of them set: the empty last byte takes no room in packed tables.
+USED, SET = np.uint64(0xFFFFFFFFFFFFFF00), np.uint64(0x100)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -29,7 +33,7 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 
 
 def ngrams(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """64-bit ids of the n-grams ending at each word, per size (0: none), and each word's text number."""
+    """56-bit ids of the n-grams ending at each word, per size (0: none), and each word's text number."""
     index: defaultdict[bytes, int] = defaultdict()
     index.default_factory = index.__len__
     parts = []
@@ -38,7 +42,7 @@ def ngrams(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.nd
         parts.append(np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens)))
     text_no = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, index), np.uint64, len(index))
-    one = hashes[np.concatenate(parts)] | np.uint64(1) if parts else np.empty(0, np.uint64)
+    one = hashes[np.concatenate(parts)] & USED | SET if parts else np.empty(0, np.uint64)
     sizes = [one]
     for size in range(2, order + 1):
         longer = np.zeros_like(one)
@@ -46,7 +50,7 @@ def ngrams(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.nd
         inside = np.zeros(len(one), bool)
         inside[size - 1 :] = text_no[size - 1 :] == text_no[: len(one) - size + 1] if len(one) >= size else False
         longer = (longer ^ longer >> np.uint64(32)) * MIX
-        sizes.append(np.where(inside, longer | np.uint64(1), np.uint64(0)))
+        sizes.append(np.where(inside, longer & USED | SET, np.uint64(0)))
     return sizes, text_no
 
 
@@ -70,12 +74,10 @@ def _counts(batches: Iterator[pa.RecordBatch], order: int, bits: int) -> Iterato
 
 
 def _elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block's n-grams in a hash range, how often other blocks have them."""
-    shards: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
-    for batch in batches:
-        for shard, block, grams, n in zip(*(c.to_pylist() for c in batch.columns)):
-            shards.setdefault(shard, []).append((block, np.cumsum(_unpacked(grams, np.uint64)), _unpacked(n, np.uint32)))
-    for shard, asked in shards.items():
+    """For each block's n-grams in a hash range, how often other blocks have them; rows come range by range."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for shard, parts in groupby(rows, itemgetter(0)):
+        asked = [(block, np.cumsum(_unpacked(grams, np.uint64)), _unpacked(n, np.uint32)) for _, block, grams, n in parts]
         grams, at = np.unique(np.concatenate([g for _, g, _ in asked]), return_inverse=True)
         total = np.bincount(at, np.concatenate([n for _, _, n in asked]))
         rest = np.split(total[at], np.cumsum([len(g) for _, g, _ in asked])[:-1])
@@ -94,8 +96,10 @@ def _score(docs: pd.DataFrame, counts: pd.DataFrame, order: int) -> pd.DataFrame
         n = n + np.concatenate([_unpacked(x, np.uint64) for x in counts.sort_values("shard")["others"]]).astype(np.int64)
     at = at.reshape(order, -1)
     # A document is no evidence for itself: its own n-grams are taken off the counts.
-    _, own, times = np.unique(np.tile(text_no, order) * max(1, len(grams)) + at.reshape(-1), return_inverse=True, return_counts=True)
-    left = n[at] - times[own].reshape(order, -1)
+    left = n[at]
+    for size in range(order):
+        _, own, times = np.unique(text_no * max(1, len(grams)) + at[size], return_inverse=True, return_counts=True)
+        left[size] -= times[own]
     value, plain, open_ = np.zeros(len(text_no)), np.zeros(len(text_no)), np.ones(len(text_no), bool)
     for size in range(order, 1, -1):
         real = sizes[size - 1] > 0
@@ -121,8 +125,9 @@ def stupid_backoff(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Documents are dealt into ``blocks`` (by default twice the shuffle
     partitions).  Each block sends its distinct n-grams with their counts to
-    tables cut by hash into about as many parts as there are blocks; the tables join the blocks' counts and answer each
-    block once, which then sums per document.  So an n-gram in every document
+    tables cut by hash into about as many parts as there are blocks; the tables
+    join the blocks' counts and answer each block once, which then sums per
+    document.  So an n-gram in every document
     is one row per block.  A task holds one block or one table part, whose
     sizes follow from the number of shuffle partitions.
 
@@ -135,7 +140,7 @@ def stupid_backoff(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"), F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")
     ).repartition(blocks, "block")
     counts = dealt.mapInArrow(lambda b: _counts(b, order, (blocks - 1).bit_length()), "shard int, block long, grams binary, n binary")
-    others = counts.repartition("shard").mapInArrow(_elsewhere, "shard int, block long, others binary")
+    others = counts.repartition("shard").sortWithinPartitions("shard").mapInArrow(_elsewhere, "shard int, block long, others binary")
     scored = saved(
         dealt.groupBy("block")
         .cogroup(others.groupBy("block"))
