@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +24,13 @@ USED, SET = np.uint64(0xFFFFFFFFFFFFFF00), np.uint64(0x100)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers byte by byte position, so that high zero bytes compress away."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """Numbers, compressed byte by byte position."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
+    data = zstandard.decompress(data)
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
 
 
@@ -127,9 +129,9 @@ def stupid_backoff(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     partitions).  Each block sends its distinct n-grams with their counts to
     tables cut by hash into about as many parts as there are blocks; the tables
     join the blocks' counts and answer each block once, which then sums per
-    document.  So an n-gram in every document
-    is one row per block.  A task holds one block or one table part, whose
-    sizes follow from the number of shuffle partitions.
+    document.  So an n-gram in every document is one row per block.  A task
+    holds one block or one table part, whose sizes follow from the number of
+    shuffle partitions.
 
     Returns id, n_words, log_score and mean_log_score (NULL for a text without
     a word); NULL texts count as empty, repeated rows are documents of their own.
