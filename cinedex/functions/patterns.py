@@ -34,6 +34,9 @@ OPENER = r"(?i)\{\{Infobox *film"
 # the end of the page.  Group 1 is the block, group 2 the terminator.
 BLOCK = r"(?is)\{\{Infobox *film[^\n]*(.*?)(\n'|\n \n|\z)"
 
+# A page from its first film infobox on.
+FROM_INFOBOX = r"(?is)(\{\{Infobox *film.*)"
+
 # Markup removed from a block before reading credits: comments and references.
 NOISE = r"(?is)<!--.*?-->|<ref[^>]*/>|<ref[^>]*>.*?</ref>"
 
@@ -58,6 +61,9 @@ LINK = r"\[\[(?:[^\[\]|]*\|)?([^\[\]]*)\]\]"
 # A wiki link with a label of its own; group 1 is the target, group 2 the label.
 PIPED_LINK = r"\[\[([^\[\]|]*)\|([^\[\]]*)\]\]"
 
+# A wiki link; group 1 is the title it leads to, without the section.
+LINK_TARGET = r"\[\[([^\[\]|#]*)[^\[\]]*\]\]"
+
 # A redirect page; group 1 is the title it leads to.
 REDIRECT = r"(?i)^ *#redirect *\[\[([^\[\]|#]*)[^\[\]]*\]\]"
 

@@ -99,14 +99,18 @@ def credit_periods(revisions: DataFrame) -> DataFrame:
     credits = film_credits(crews).select(F.col("page_id").alias("rev_id"), "role", "person").distinct()
     held = stored(states.join(credits, "rev_id").select("page_id", "role", "person", "number", "since"), "held")
 
-    key = ["page_id", "role", "person"]
+    return _unbroken(states, held, ["page_id", "role", "person"])
+
+
+def _unbroken(states: DataFrame, held: DataFrame, key: list[str]) -> DataFrame:
+    """Periods of consecutive states of a page that hold the same ``key``, which includes the page."""
     after = held.select(*key, (F.col("number") + 1).alias("number"))
     before = held.select(*key, (F.col("number") - 1).alias("number"))
     starts = held.join(after, [*key, "number"], "left_anti").select(*key, F.col("since").alias("valid_from"))
     lasts = held.join(before, [*key, "number"], "left_anti").select(*key, (F.col("number") + 1).alias("number"))
     ends = lasts.join(states.select("page_id", "number", "since"), ["page_id", "number"], "left")
     ends = ends.select(*key, F.col("since").alias("valid_to"))
-    # The periods of a credit don't overlap, so its first start belongs to its first end, and so on.
+    # The periods of a key don't overlap, so its first start belongs to its first end, and so on.
     by_key = Window.partitionBy(*key)
     starts = starts.withColumn("period", F.row_number().over(by_key.orderBy("valid_from")))
     ends = ends.withColumn("period", F.row_number().over(by_key.orderBy(F.col("valid_to").asc_nulls_last())))
@@ -117,3 +121,42 @@ def credits_as_of(periods: DataFrame, when: datetime) -> DataFrame:
     """The credits (page_id, role, person) that stood at a time."""
     stood = (F.col("valid_from") <= F.lit(when)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(when)))
     return periods.where(stood).select("page_id", "role", "person")
+
+
+def title_periods(revisions: DataFrame) -> DataFrame:
+    """Every unbroken period in which a page was a film under one lower-cased title.
+
+    Times are those of :func:`credit_periods`: ``valid_to`` is exclusive, and
+    NULL while the page still is that film.
+    """
+    film = F.coalesce(W.is_film(F.col("text")), F.lit(False)).alias("film")
+    state = F.struct("rev_id", film, F.lower("title").alias("title_key")).alias("state")
+    states = revisions.select("page_id", F.col("rev_ts").alias("since"), state)
+    states = states.groupBy("page_id", "since").agg(F.max("state").alias("state"))
+    numbers = numbered(states, "page_id", "since")
+    states = stored(numbers.select("page_id", "since", "number", "state.film", "state.title_key"), "states")
+    return _unbroken(states, states.where("film"), ["page_id", "title_key"])
+
+
+def vanished_films(revisions: DataFrame) -> DataFrame:
+    """Pages whose latest revision is no film though an earlier one is.
+
+    Each comes with its last film revision, and the time and contributor of
+    the revision after it, which lost the film.  Texts are only read for the
+    film test; what is grouped and joined are ids, times and names.
+    """
+    film = F.coalesce(W.is_film(F.col("text")), F.lit(False)).alias("film")
+    tested = stored(revisions.select("page_id", "rev_ts", "rev_id", "title", "contributor", film), "tested")
+    place = F.struct("rev_ts", "rev_id", "title")
+    last = tested.where("film").groupBy("page_id").agg(F.max(place).alias("last"))
+    later = tested.where("not film").join(last, "page_id")
+    later = later.where(F.struct("rev_ts", "rev_id") > F.struct("last.rev_ts", "last.rev_id"))
+    first = F.min(F.struct("rev_ts", "rev_id", "contributor")).alias("lost")
+    return later.groupBy("page_id", "last").agg(first).select(
+        "page_id",
+        "last.title",
+        F.col("last.rev_id").alias("last_film_rev_id"),
+        F.col("lost.rev_id").alias("lost_rev_id"),
+        F.col("lost.rev_ts").alias("lost_at"),
+        "lost.contributor",
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,25 @@ def lookup_titles(lookups: DataFrame, directory: DataFrame, films: DataFrame) ->
     return hits.unionByName(misses, allowMissingColumns=True)
 
 
+def late_answers(lookups: DataFrame, periods: DataFrame) -> DataFrame:
+    """Lookups without a film when they were asked (``asked_at``) that have one later.
+
+    ``periods`` says when each page was a film under a title.  The periods of
+    all pages with a title leave gaps in which a lookup misses; each lookup in
+    a gap is answered by the film that ends it, the one with the greatest
+    ``page_id`` of several.  A lookup falls into one gap at most, so a title
+    that many ask for adds no rows.
+    """
+    until = F.coalesce("valid_to", F.lit(datetime(9999, 12, 31)))
+    starts = periods.groupBy("title_key", F.col("valid_from").alias("found_at"))
+    starts = starts.agg(F.max("page_id").alias("page_id"), F.max(until).alias("until"))
+    earlier = Window.partitionBy("title_key").orderBy("found_at").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = starts.withColumn("gone_at", F.max("until").over(earlier)).where("gone_at is null or gone_at < found_at")
+    asked = lookups.select("lookup_id", "asked_at", F.lower("title").alias("title_key")).join(gaps, "title_key")
+    missed = asked.where("asked_at < found_at and (gone_at is null or asked_at >= gone_at)")
+    return missed.select("lookup_id", "found_at", "page_id")
+
+
 def miss_suggestions(lookups: DataFrame, directory: DataFrame, k: int = 3) -> DataFrame:
     """Up to ``k`` directory keys within two edits of each missed lookup."""
     keyed = lookups.where(F.col("title").isNotNull()).select("lookup_id", F.lower("title").alias("value"))

@@ -27,6 +27,8 @@ from cinedex.operators import history as H
 from cinedex.operators import identity as ID
 from cinedex.operators import incremental as INC
 from cinedex.operators import index as I
+from cinedex.operators import infobox as IP
+from cinedex.operators import link_scores as LS
 from cinedex.operators import lookup as L
 from cinedex.operators import redirects as RD
 from cinedex.operators import search as S
@@ -153,6 +155,11 @@ def infobox_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.infobox_digests(current_pages(spark, tables_dir))
 
 
+def infobox_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every named parameter of each film's infobox, in page order."""
+    return IP.infobox_parameters(current_pages(spark, tables_dir))
+
+
 def cast_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cast(spark, tables_dir)
 
@@ -286,6 +293,16 @@ def credits_as_of(spark: SparkSession, tables_dir: str, when: datetime | None =
     return H.credits_as_of(history, when) if when else history.select("page_id", "role", "person")
 
 
+def vanished_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that were films and are none now, with the revision to restore."""
+    return H.vanished_films(revisions(spark, tables_dir))
+
+
+def page_link_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every page by the links that lead to it."""
+    return LS.link_scores(current_pages(spark, tables_dir))
+
+
 def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each film the ten others that share the most people with it, crew and cast alike."""
     extracted = stored_films(spark, tables_dir)
@@ -427,6 +444,12 @@ def title_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.lookup_titles(lookups, CR.title_directory(extracted), extracted)
 
 
+def late_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title lookups that missed when asked, with the film that has appeared since."""
+    lookups = R.read_table(spark, tables_dir, "title_lookups")
+    return L.late_answers(lookups, H.title_periods(revisions(spark, tables_dir)))
+
+
 def lookup_miss_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookups = R.read_table(spark, tables_dir, "title_lookups")
     return L.miss_suggestions(lookups, CR.title_directory(films(spark, tables_dir)))

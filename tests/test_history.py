@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinedex.functions.wikitext import is_film
 from cinedex.operators import history as H
 from cinedex.operators.extract import film_credits, with_crew
+from cinedex.operators.lookup import late_answers
 
 
 def film(director=(), writer=()):
@@ -95,3 +96,61 @@ def test_periods_equal_a_walk_through_time(spark):
     now = day + dt.timedelta(hours=40)
     stood = {(p.page_id, p.role, p.person) for p in periods if p.valid_from <= now and (p.valid_to is None or now < p.valid_to)}
     assert {tuple(r) for r in H.credits_as_of(H.credit_periods(revs), now).collect()} == stood
+
+
+def random_titles(seed):
+    """Revisions of pages that change between film and other texts, and between titles, made up for the test."""
+    chance = random.Random(seed)
+    day, rows = dt.datetime(2020, 1, 1), []
+    for rev in range(1, 120):
+        page, at = (1 if rev % 3 == 0 else rev % 5 + 2), day + dt.timedelta(hours=chance.randrange(80))
+        text = chance.choice(["{{Infobox film\n}}", "{{Infobox film\n}}", None, "", "no film"])
+        rows.append((page, rev, at, chance.choice(["Moor", "MOOR", "Hale", "Éa"]), chance.choice([None, "Ito"]), text))
+    return rows
+
+
+SCHEMA = "page_id long, rev_id long, rev_ts timestamp, title string, contributor string, text string"
+
+
+def test_vanished_films_equal_a_walk_over_each_page(spark):
+    found = 0
+    for seed in range(3):
+        rows, expected = random_titles(seed), set()
+        for page in {r[0] for r in rows}:
+            past = sorted((r for r in rows if r[0] == page), key=lambda r: (r[2], r[1]))
+            films = [i for i, r in enumerate(past) if "film\n" in (r[5] or "")]
+            if films and films[-1] < len(past) - 1:
+                film, lost = past[films[-1]], past[films[-1] + 1]
+                expected.add((page, film[3], film[1], lost[1], lost[2], lost[4]))
+        got = [tuple(r) for r in H.vanished_films(spark.createDataFrame(rows + rows[:30], SCHEMA)).collect()]
+        assert len(got) == len(expected) and set(got) == expected
+        found += len(got)
+    assert found
+
+
+def test_late_answers_equal_the_directory_at_every_time(spark):
+    rows = random_titles(7)
+    day = dt.datetime(2020, 1, 1)
+
+    def directory(now):
+        keys = {}
+        for page in {r[0] for r in rows}:
+            past = [r for r in rows if r[0] == page and r[2] <= now]
+            last = max(past, key=lambda r: (r[2], r[1]), default=None)
+            if last and "film\n" in (last[5] or ""):
+                keys[last[3].lower()] = max(page, keys.get(last[3].lower(), 0))
+        return keys
+
+    known = {hour: directory(day + dt.timedelta(hours=hour)) for hour in range(-2, 90)}
+    titles = ["moor", "Hale", "ÉA", "nowhere", None]
+    lookups = [(i, day + dt.timedelta(hours=i % 91 - 2), titles[i // 91]) for i in range(91 * len(titles))]
+    expected = set()
+    for i, at, title in lookups:
+        key, hour = (title or "nowhere").lower(), i % 91 - 2
+        later = [h for h in range(hour + 1, 90) if key in known[h]]
+        if key not in known[hour] and later:
+            expected.add((i, day + dt.timedelta(hours=later[0]), known[later[0]][key]))
+    asked = spark.createDataFrame(lookups, "lookup_id long, asked_at timestamp, title string")
+    periods = H.title_periods(spark.createDataFrame(rows + rows[:30], SCHEMA))
+    got = [tuple(r) for r in late_answers(asked, periods).collect()]
+    assert expected and len(got) == len(expected) and set(got) == expected
