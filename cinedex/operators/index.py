@@ -187,7 +187,7 @@ GRAMS = "field string, gram string, term string"
 LISTING = "number int, folder string, whole boolean"
 
 
-def _folders(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+def saved_folders(spark: SparkSession, path: str) -> tuple[str, list[str]]:
     """The folder that holds the whole of a saved index, and those of changes added since, oldest first."""
     listed = os.path.join(path, "additions")
     if not path_exists(spark, listed):
@@ -203,7 +203,7 @@ def _folders(spark: SparkSession, path: str) -> tuple[str, list[str]]:
     return base, additions
 
 
-def _list_folder(spark: SparkSession, path: str, folder: str, whole: bool) -> None:
+def list_folder(spark: SparkSession, path: str, folder: str, whole: bool) -> None:
     """Show a finished folder to readers, in one step."""
     listed = os.path.join(path, "additions")
     number = spark.read.schema(LISTING).parquet(listed).count() if path_exists(spark, listed) else 0
@@ -273,7 +273,7 @@ def add_changes(spark: SparkSession, path: str, docs: DataFrame, doc_ids: DataFr
     can be searched during a change and after one that was cut short.  One
     writer at a time.
     """
-    stored, _ = _current(spark, *_folders(spark, path))
+    stored, _ = _current(spark, *saved_folders(spark, path))
     fields = [c for c in stored.columns if c != "doc_id"]
     old = stored.join(doc_ids, "doc_id", "left_semi").select("doc_id", F.struct(*fields).alias("old"))
     new = docs.select("doc_id", F.struct(*fields).alias("doc"))
@@ -288,7 +288,7 @@ def add_changes(spark: SparkSession, path: str, docs: DataFrame, doc_ids: DataFr
     _write_postings(postings, os.path.join(target, "postings"))
     _write_grams(postings.select("field", "term").distinct(), os.path.join(target, "grams"))
     _write_term_stats(_term_changes(changes, fields), os.path.join(target, "term_changes"))
-    _list_folder(spark, path, folder, whole=False)
+    list_folder(spark, path, folder, whole=False)
 
 
 def compact_index(spark: SparkSession, path: str) -> KeywordIndex:
@@ -299,13 +299,13 @@ def compact_index(spark: SparkSession, path: str) -> KeywordIndex:
     """
     folder = f"whole-{uuid.uuid4().hex}"
     save_index(load_index(spark, path), os.path.join(path, folder))
-    _list_folder(spark, path, folder, whole=True)
+    list_folder(spark, path, folder, whole=True)
     return load_index(spark, path)
 
 
 def load_index(spark: SparkSession, path: str) -> KeywordIndex:
     """Reopen a saved index, with the changes added since."""
-    base, additions = _folders(spark, path)
+    base, additions = saved_folders(spark, path)
     docs, postings = _current(spark, base, additions)
     # A term that no document holds any more may stay among these; it has no postings.
     grams = [spark.read.schema(GRAMS).parquet(os.path.join(f, "grams")).select("field", "gram", "term") for f in (base, *additions)]

@@ -22,6 +22,7 @@ from cinedex.functions import patterns as P
 from cinedex.functions import wikitext as W
 from cinedex.operators import batch as B
 from cinedex.operators import extract as X
+from cinedex.operators import full_text as FT
 from cinedex.operators import graph as G
 from cinedex.operators import history as H
 from cinedex.operators import identity as ID
@@ -438,6 +439,12 @@ def title_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CR.load_title_directory(spark, path)
 
 
+def full_text_film_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films by any words of their article: the requested titles, read as free text."""
+    index = FT.save_word_index(X.filter_film_pages(current_pages(spark, tables_dir)), fresh_dir(spark, "word-index"))
+    return FT.search_words(index, R.read_table(spark, tables_dir, "title_lookups"))
+
+
 def title_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     extracted = stored_films(spark, tables_dir)
     lookups = R.read_table(spark, tables_dir, "title_lookups")
