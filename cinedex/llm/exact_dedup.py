@@ -83,6 +83,17 @@ def exact_duplicates(
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with their own columns."""
+    """The documents that stay, with their own columns.
+
+    A row delivered twice, with the same id and text, stays once.  Rows without
+    an id stay, once for each text.
+    """
     dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    left = docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    counts = docs.groupBy(F.col(id_col).alias("of")).agg(F.count("*").alias("copies"))
+    repeated = saved(counts.where("copies > 1").select("of"), "repeated-ids")
+    if repeated.isEmpty():
+        return left
+    same = left[id_col].eqNullSafe(repeated["of"])
+    again = left.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col])
+    return left.join(repeated, same, "left_anti").union(again)

@@ -10,9 +10,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinedex.llm.common import saved
+
 UNDETERMINED = "und"
 DIMENSIONS = 1 << 12
 BLOCK = 1 << 20
+PARTS = 64
 
 
 @cache
@@ -93,15 +96,20 @@ def fit_languages(
 ) -> LanguageModel:
     """Centroids of labelled texts; rows with a NULL text or label are ignored.
 
-    At most ``per_language`` texts of each language, drawn by hash, are used:
-    their TF-IDF vectors are clustered into ``centroids`` directions per
-    language, one language at a time.
+    The ``per_language`` different texts of each language with the smallest
+    hashes are used, so the model depends on the texts alone, not on how they
+    are stored.  Their TF-IDF vectors are clustered into ``centroids``
+    directions per language, one language at a time.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    rows = rows.withColumn("draw", F.xxhash64("text", F.monotonically_increasing_id()))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = rows.withColumn("place", first).where(F.col("place") <= per_language).select("lang", "text")
+    rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
+    # Only hashes are ranked, first within parts of each language; then the texts of the drawn ones are fetched.
+    drawn = rows.select("lang", "draw").distinct().withColumn("part", F.pmod("draw", F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        first = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        drawn = drawn.withColumn("place", first).where(F.col("place") <= per_language).drop("place")
+    drawn = saved(drawn.select("lang", "draw"), "drawn")
+    sample = saved(rows.join(drawn, ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text")), "sample")
 
     def counts(texts: pd.Series) -> np.ndarray:
         return np.array([c for c in map(ngram_counts, texts) if c is not None]).reshape(-1, DIMENSIONS)
@@ -115,7 +123,7 @@ def fit_languages(
     weights = np.log((1 + total) / (1 + sum((np.array(r.having) for r in seen), np.zeros(DIMENSIONS))))
 
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
-        found = _unit(np.log1p(counts(group["text"])) * weights)
+        found = _unit(np.log1p(counts(group.sort_values("draw")["text"])) * weights)
         if not len(found):
             return pd.DataFrame({"lang": [], "centre": [], "reach": []})
         centres, reach = _clusters(found, centroids)

@@ -55,3 +55,9 @@ def test_missing_ids_and_empty_table(spark):
         ("3", 3, 4, True), ("3", 3, 4, True), ("None", 3, 4, True), ("None", 3, 4, True),
     ]
     assert exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_delivered_twice_stay_once(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (2, "a", "y"), (3, "b", "z"), (None, "c", "u"), (None, "c", "u"), (None, "d", "v")]
+    left = without_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string, of string"))
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, {rows[0], rows[3], rows[4], rows[6]}))

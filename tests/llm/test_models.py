@@ -34,6 +34,13 @@ def test_language(spark):
     assert spark.range(1).select(empty.predict(F.lit("word"))).first()[0].lang == "und"
 
 
+def test_language_model_depends_on_texts_alone(spark):
+    docs = spark.createDataFrame(corpus(60, 1), "doc_id long, text string, lang string")
+    models = [fit_languages(d, per_language=20) for d in (docs.repartition(7), docs.union(docs).coalesce(1).orderBy("text"))]
+    assert models[0].languages == models[1].languages
+    assert all(np.array_equal(getattr(models[0], part), getattr(models[1], part)) for part in ("weights", "centres", "reach"))
+
+
 def test_kneser_ney_sums_to_one(spark):
     docs = spark.createDataFrame([(t, "aa") for _, t, _ in corpus(20, 3)], "text string, lang string")
     rows = kneser_ney(trigram_counts(docs)).toPandas()
