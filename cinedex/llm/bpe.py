@@ -116,11 +116,31 @@ class BytePairs:
                     ids += self._piece(piece)
         return ids
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words, which the file's rules read in one go where each of them stays one word."""
+        joined = " ".join(words)
+        # White space other than spaces could move the ids of one word to the next.
+        if joined.split() == words and not (self.special_cut and self.special_cut.search(joined)):
+            if self.rules.normalizer:
+                joined = self.rules.normalizer.normalize_str(joined)
+            plain = joined.split(" ")
+            if len(plain) == len(words):
+                found, piece_of, number, end = [b""] * len(words), self._piece, 0, len(plain[0])
+                for piece, (start, _) in self.rules.pre_tokenizer.pre_tokenize_str(joined):
+                    while start >= end:
+                        number += 1
+                        end += 1 + len(plain[number])
+                    found[number] += piece_of(piece)
+                self.known.update(zip(words, found))
+                return
+        for word in words:
+            self.known[word] = self._word(word)
+
     def encode(self, text: str) -> bytes:
         """Token ids of a text as 32-bit numbers."""
         words, known = text.replace("\n", " ").split(" "), self.known
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
+        if new := list(set(words).difference(known)):
+            self._learn(new)
         ids = b"".join(map(known.__getitem__, words))
         if len(known) > KEPT:
             self.known = {"": b""}

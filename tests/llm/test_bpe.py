@@ -12,6 +12,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "Hello, World. It's 1999 and they'll RUN!!", None, "", " ", "\x01\x1c\x85 x", "ΑΣ ς́ İstanbul ﬁ é é",
     "a<|endoftext|>B<|startoftext|><|ENDOFTEXT|>́", "naıve 漢字かな 한국어 🎬🎬👩‍🚀", "x" * 5000 + "yz" * 3000, "one two\n\tthree  " * 2000, "x", "x",
+    "first \t second\tthird", "q \x85 r\x0bs \u2003 t\u3000u",
 ]
 
 
