@@ -2,53 +2,88 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinedex.session import stored
 
-# People on more films than this are counted through groups of films, not film by film.
-BUSY = 100
+# Films that one task compares with as many others.
+BLOCK = 40_000
+# People on more films of a block than this are kept as a mark for each film, others as a list of their films.
+BUSY = 200
+
+
+def _compare(k: int, busy: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Finds for each film of one block the ``k`` films of another that share the most people with it."""
+
+    def best(films: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if films.empty or others.empty:
+            return pd.DataFrame({"page_id": [], "other": [], "n_shared": []})
+        others = others.sort_values("page_id")
+        ids = others["page_id"].to_numpy()
+        people = np.concatenate(others["people"].to_list())
+        places = np.repeat(np.arange(len(ids)), others["people"].map(len))
+        order = np.argsort(people, kind="stable")
+        known, starts = np.unique(people[order], return_index=True)
+        number = np.min_scalar_type(int(films["people"].map(len).max()))
+        own = {page_id: at for at, page_id in enumerate(ids.tolist())}
+        marks, listed = {}, {}
+        for person, at in zip(known.tolist(), np.split(places[order], starts[1:])):
+            if len(at) > busy:
+                marks[person] = np.zeros(len(ids), number)
+                marks[person][at] = 1
+            else:
+                listed[person] = at
 
+        found = []
+        for page_id, people in zip(films["page_id"].tolist(), films["people"]):
+            shared = np.zeros(len(ids), number)
+            for person in people.tolist():
+                if person in marks:
+                    shared += marks[person]
+                elif person in listed:
+                    shared[listed[person]] += 1
+            shared[own.get(page_id, [])] = 0
+            missing = k
+            for n in range(int(shared.max()), 0, -1):
+                # Places follow the ids, so the first of equals are the best.
+                at = np.flatnonzero(shared == n)[:missing]
+                found.append((np.full(len(at), page_id), ids[at], np.full(len(at), n)))
+                missing -= len(at)
+                if not missing:
+                    break
+        columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(("page_id", "other", "n_shared"), columns)))
 
-def _best(rows: DataFrame, of: str, k: int) -> DataFrame:
-    """The ``k`` rows of each ``of`` that share the most, ties by the other film."""
-    window = Window.partitionBy(of).orderBy(F.desc("n_shared"), "other")
-    return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
+    return best
 
 
-def similar_films(people: DataFrame, k: int = 10, busy: int = BUSY) -> DataFrame:
+def similar_films(people: DataFrame, k: int = 10, busy: int = BUSY, block: int = BLOCK) -> DataFrame:
     """For each film the ``k`` others with the most people in common: page_id, rank, similar_page_id, n_shared.
 
-    ``people`` has distinct (page_id, person).  Films are paired through the
-    people on at most ``busy`` films.  People on more would pair very many
-    films, so films are grouped by the busy people they have, and groups are
-    compared instead.  A film that shares only busy people with another can be
-    among its best only as one of the first ``k + 1`` of a group, for all films
-    of a group share as much and rank by id.  So the result is exact.
+    ``people`` has distinct (page_id, person).  A few people are on a large part
+    of all films, so a join by person would give a row for nearly every pair of
+    films.  Instead films are dealt into blocks of about ``block``, and every two
+    blocks are compared in a task of their own, which counts the shared people
+    of its pairs in memory and returns the best ``k`` of each film.
     """
-    counts = people.groupBy("person").agg(F.count("*").alias("n"))
-    everywhere = counts.where(F.col("n") > busy).select("person", F.lit(True).alias("busy"))
-    marked = stored(people.join(everywhere, "person", "left"), "film-people")
-    rare = marked.where("busy is null").select("page_id", "person")
-    stars = F.sort_array(F.collect_list(F.when(F.col("busy"), F.col("person"))))
-    films = stored(marked.groupBy("page_id").agg(stars.alias("stars")), "film-stars")
-
-    pairs = rare.join(rare.select("person", F.col("page_id").alias("other")), "person").where("page_id != other")
-    pairs = pairs.groupBy("page_id", "other").agg(F.count("*").alias("n_shared"))
-    with_stars = pairs.join(films, "page_id").join(films.select(F.col("page_id").alias("other"), F.col("stars").alias("theirs")), "other")
-    common = F.size(F.array_intersect("stars", "theirs"))
-    pairs = with_stars.select("page_id", "other", (F.col("n_shared") + common).alias("n_shared"))
-
-    grouped = films.where("size(stars) > 0")
-    groups = grouped.select("stars").distinct().select("stars", F.explode("stars").alias("person"))
-    shared = groups.join(groups.select(F.col("stars").alias("theirs"), "person"), "person")
-    shared = shared.groupBy("stars", "theirs").agg(F.count("*").alias("n_shared"))
-    members = grouped.select(F.col("stars").alias("theirs"), F.col("page_id").alias("other"), F.lit(0).alias("n_shared"))
-    firsts = _best(members, "theirs", k + 1).select("theirs", "other")
-    of_group = stored(_best(shared.join(firsts, "theirs"), "stars", k + 1).select("stars", "other", "n_shared"), "group-films")
-    through = grouped.join(of_group, "stars").where("page_id != other").select("page_id", "other", "n_shared")
-
-    everything = pairs.union(through).groupBy("page_id", "other").agg(F.max("n_shared").alias("n_shared"))
-    best = _best(everything, "page_id", k)
-    return best.select("page_id", F.col("rank").cast("int"), F.col("other").alias("similar_page_id"), F.col("n_shared").cast("long"))
+    several = people.groupBy("person").agg(F.count("*").alias("n")).where("n > 1")
+    numbers = stored(several.select("person", F.monotonically_increasing_id().alias("number")), "people-numbers")
+    films = people.join(numbers, "person").groupBy("page_id").agg(F.collect_list("number").alias("people"))
+    films = stored(films, "film-people")
+    blocks = max(1, -(-films.count() // block))
+    dealt = films.withColumn("block", F.pmod(F.xxhash64("page_id"), F.lit(blocks)))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    pair = ["mine", "theirs"]
+    # A task for each pair of blocks, as the work is much larger than the rows.
+    mine = dealt.select("page_id", "people", F.col("block").alias("mine"), every.alias("theirs")).repartition(blocks**2, *pair)
+    theirs = dealt.select("page_id", "people", every.alias("mine"), F.col("block").alias("theirs")).repartition(blocks**2, *pair)
+    pairs = mine.groupBy(*pair).cogroup(theirs.groupBy(*pair))
+    found = pairs.applyInPandas(_compare(k, busy), "page_id long, other long, n_shared long")
+    order = Window.partitionBy("page_id").orderBy(F.desc("n_shared"), "other")
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return best.select("page_id", F.col("rank").cast("int"), F.col("other").alias("similar_page_id"), "n_shared")
