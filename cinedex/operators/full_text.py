@@ -47,12 +47,17 @@ def save_word_index(films: DataFrame, path: str) -> WordIndex:
     spark = films.sparkSession
     name = f"words-{uuid.uuid4().hex}"
     folder = os.path.join(path, name)
-    docs = films.select(F.col("page_id").alias("doc_id"), "title", text_words(F.concat_ws("\n", "title", "text")).alias("words"))
-    docs = stored(docs.withColumn("length", F.size("words")), "film-words")
+    words = F.sort_array(text_words(F.concat_ws("\n", "title", "text"))).alias("words")
+    docs = stored(films.select(F.col("page_id").alias("doc_id"), "title", words).withColumn("length", F.size("words")), "film-words")
     docs.select("doc_id", "title").write.parquet(os.path.join(folder, "docs"))
 
-    counted = docs.select("doc_id", "length", F.explode_outer("words").alias("word")).where("word is not null")
-    counted = stored(counted.groupBy("word", "doc_id", "length").agg(F.count("*").alias("f")), "film-word-counts")
+    # Equal words follow each other, so each film's words are counted where it is, and no word is moved for it.
+    starts = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda at: ~F.get("words", at).eqNullSafe(F.get("words", at - 1)))
+    runs = docs.where("length > 0").withColumn("starts", starts)
+    runs = runs.select("doc_id", "length", F.explode_outer(F.transform("starts", lambda start, n: F.struct(
+        F.get("words", start).alias("word"), (F.coalesce(F.get("starts", n + 1), "length") - start).alias("f")
+    ))).alias("run"))
+    counted = stored(runs.select("run.word", "doc_id", "length", "run.f"), "film-word-counts")
     n, mean = docs.agg(F.count("*"), F.avg("length")).first()
     often = counted.groupBy("word").agg(F.count("*").alias("n"))
     rarity = F.log(1 + (F.lit(n) - F.col("n") + 0.5) / (F.col("n") + 0.5))
