@@ -1,9 +1,10 @@
 """Byte-pair encoding of whole texts into token ids, and back.
 
-The merges of a word are found with a segment tree over the ranks of its
+The merges of a long word are found with a segment tree over the ranks of its
 adjacent pairs: its root names the leftmost pair of the lowest rank, and each
 merge changes at most three leaves.  So a word of any length is encoded in
-time proportional to its length, times a logarithm.
+time proportional to its length, times a logarithm.  The few pairs of a short
+word are searched faster one by one.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from functools import cache
+from itertools import pairwise
 from struct import pack
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 KEPT = 400_000
+SHORT = 40
 
 
 class Merges:
@@ -34,8 +37,8 @@ class Merges:
     def apply(self, ids: list[int]) -> list[int]:
         """Merge adjacent ids, the leftmost pair of the lowest rank first, until no pair can be merged."""
         count, rank_of = len(ids), self.ranks.get
-        if count < 2:
-            return ids
+        if count <= SHORT:
+            return self._apply_short(ids)
         bits = (count - 2).bit_length()
         size = 1 << bits
         none = len(self.merged) << bits
@@ -71,6 +74,19 @@ class Merges:
                     tree[node] = low
         return [i for i in ids if i >= 0]
 
+    def _apply_short(self, ids: list[int]) -> list[int]:
+        rank_of, none = self.ranks.get, len(self.merged)
+        ranks = [rank_of(left << 30 | right, none) for left, right in pairwise(ids)]
+        while ranks and (best := min(ranks)) < none:
+            at = ranks.index(best)
+            ids[at] = new = self.merged[best]
+            del ids[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = rank_of(ids[at - 1] << 30 | new, none)
+            if at < len(ranks):
+                ranks[at] = rank_of(new << 30 | ids[at + 1], none)
+        return ids
+
 
 class BytePairs:
     """Vocabulary and merges of a tokenizers file, for tokens that never cross a space.
@@ -125,12 +141,12 @@ class BytePairs:
                 joined = self.rules.normalizer.normalize_str(joined)
             plain = joined.split(" ")
             if len(plain) == len(words):
-                found, piece_of, number, end = [b""] * len(words), self._piece, 0, len(plain[0])
+                found, known, number, end = [b""] * len(words), self.pieces.get, 0, len(plain[0])
                 for piece, (start, _) in self.rules.pre_tokenizer.pre_tokenize_str(joined):
                     while start >= end:
                         number += 1
                         end += 1 + len(plain[number])
-                    found[number] += piece_of(piece)
+                    found[number] += known(piece) or self._piece(piece)
                 self.known.update(zip(words, found))
                 return
         for word in words:

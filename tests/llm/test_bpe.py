@@ -34,7 +34,7 @@ def test_merges_equal_a_search_of_all_pairs():
     for _ in range(300):
         pairs = list({(chance.randrange(12), chance.randrange(12)) for _ in range(30)})
         merged = [chance.randrange(12) for _ in pairs]
-        ids = [chance.randrange(12) for _ in range(chance.randrange(40))]
+        ids = [chance.randrange(12) for _ in range(chance.randrange(90))]
         expected = list(ids)
         while possible := [(pairs.index(p), at) for at, p in enumerate(zip(expected, expected[1:])) if p in pairs]:
             rank, at = min(possible)
