@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from cinedex.llm.bpe import decode, encode, Merges
@@ -12,7 +13,8 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "Hello, World. It's 1999 and they'll RUN!!", None, "", " ", "\x01\x1c\x85 x", "ΑΣ ς́ İstanbul ﬁ é é",
     "a<|endoftext|>B<|startoftext|><|ENDOFTEXT|>́", "naıve 漢字かな 한국어 🎬🎬👩‍🚀", "x" * 5000 + "yz" * 3000, "one two\n\tthree  " * 2000, "x", "x",
-    "first \t second\tthird", "q \x85 r\x0bs \u2003 t\u3000u",
+    "first \t second\tthird", "Éa. B, c., µß. ÀÖ.\x85d.\xa0E, 's. it'S, a.b A.", "Long " + "ab" * 30 + ". " + "Œuvre. Don't, stop.",
+    "q \x85 r\x0bs \u2003 t\u3000u",
 ]
 
 
@@ -40,3 +42,15 @@ def test_merges_equal_a_search_of_all_pairs():
             rank, at = min(possible)
             expected[at : at + 2] = [merged[rank]]
         assert Merges(pairs, merged).apply(ids) == expected
+
+
+def test_many_words_are_merged_together():
+    chance = random.Random(8)
+    for _ in range(100):
+        pairs = list({(chance.randrange(12), chance.randrange(12)) for _ in range(30)})
+        merges = Merges(pairs, [chance.randrange(12) for _ in pairs])
+        words = [[chance.randrange(12) for _ in range(chance.randrange(1, 20))] for _ in range(chance.randrange(40))]
+        ids, word = merges.apply_all(np.array(sum(words, []), int), np.repeat(np.arange(len(words)), [len(w) for w in words]))
+        expected = [merges.apply(list(w)) for w in words]
+        assert ids.tolist() == sum(expected, [])
+        assert word.tolist() == [i for i, w in enumerate(expected) for _ in w]
