@@ -17,12 +17,13 @@ from cinedex.llm.common import connected_components, saved
 SHINGLE = 5
 # A pair of paragraphs of similarity 0.8 shares a band with probability 1 - (1 - 0.8**3)**8 > 0.99.
 BANDS, BAND_ROWS = 8, 3
+SALTS = np.arange(1, 2 * BANDS * BAND_ROWS, 2, dtype=np.uint64).reshape(BANDS, BAND_ROWS, 1)
 # Lines and words of one block of a large band.
 CELL_LINES, CELL_WORDS = 4096, 1 << 19
 LEAST_WORDS = 6
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x5851F42D4C957F2D
-UNITS = "doc_id long, start int, n_words int, digest long, bands array<long>"
+UNITS = "doc_id long, start int, n_words int, digest long, bands array<long>, before int, context long"
 TEXTS = "doc_id long, start int, digest long, line string"
 SHARED = "digest long, doc_id long, start int, first boolean"
 
@@ -32,8 +33,10 @@ def _words(text: str | None) -> list[list[bytes]]:
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(32)) * MIX
-    return x ^ x >> np.uint64(29)
+    x = x ^ x >> np.uint64(32)
+    x *= MIX
+    x ^= x >> np.uint64(29)
+    return x
 
 
 class _Text:
@@ -54,13 +57,18 @@ class _Text:
     def digest(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[end] - self.sums[start]) * self.down[start] + (end - start).astype(np.uint64))
 
-    def anchors(self, size: int, run: int) -> np.ndarray:
-        """Starts of ``size`` words with the least digest in some run of ``run`` words, the first of equal ones."""
+    def anchors(self, size: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts of ``size`` words with the least digest in some run of ``run`` words, the first of equal ones.
+
+        The runs of an anchor follow each other; the start of the first one and the end of the last are returned too.
+        """
         if self.size < run:
-            return np.empty(0, np.int64)
+            return (np.empty(0, np.int64),) * 3
         at = np.arange(self.size - size + 1)
         around = np.lib.stride_tricks.sliding_window_view(self.digest(at, at + size), run - size + 1)
-        return np.unique(around.argmin(axis=1) + at[: len(around)])
+        chosen = around.argmin(axis=1) + at[: len(around)]
+        first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
+        return chosen[first], first, np.append(first[1:], len(chosen)) - 1 + run
 
 
 def _bands(text: _Text, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -69,25 +77,25 @@ def _bands(text: _Text, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     offsets = np.cumsum(counts) - counts
     at = np.repeat(start - offsets, counts) + np.arange(counts.sum())
     shingles = text.digest(at, at + SHINGLE)
-    out = []
-    for band in range(BANDS):
-        key = np.full(len(start), band, np.uint64)
-        for row in range(BAND_ROWS):
-            salt = np.uint64(2 * (band * BAND_ROWS + row) + 1)
-            key = _mixed(key + np.minimum.reduceat(_mixed(shingles * salt + salt), offsets))
-        out.append(key)
-    return np.array(out).T.view(np.int64)
+    least = np.array([np.minimum.reduceat(_mixed(shingles * salts + salts), offsets, axis=1) for salts in SALTS])
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(start), axis=1)
+    for row in range(BAND_ROWS):
+        keys = _mixed(keys + least[:, row])
+    return keys.T.view(np.int64)
 
 
 def _anchor_words(min_words: int) -> int:
     return max(1, 2 * min_words // 5)
 
 
-def _units(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """The lines of each text with their bands, and its anchors without."""
+def _units(
+    batches: Iterator[pa.RecordBatch], min_words: int, with_lines: bool = True, with_anchors: bool = True
+) -> Iterator[pa.RecordBatch]:
+    """The lines of each text with their bands, and its anchors with the digest of all words of their runs."""
     size = _anchor_words(min_words)
+    names = ["doc_id", "start", "n_words", "digest", "bands", "before", "context"]
     for batch in batches:
-        columns: list[list] = [[] for _ in range(5)]
+        lines, anchors = [np.empty((4 + BANDS, 0), np.int64)], [np.empty((6, 0), np.int64)]
         for doc_id, value in zip(*(c.to_pylist() for c in batch.columns)):
             text = _Text(value)
             if text.size < min(LEAST_WORDS, min_words):
@@ -95,15 +103,23 @@ def _units(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
             line_start = np.append(0, text.line_ends[:-1])
             long = text.line_ends - line_start >= LEAST_WORDS
             start, end = line_start[long], text.line_ends[long]
-            anchors = text.anchors(size, min_words)
-            starts, ends = np.append(start, anchors), np.append(end, anchors + size)
-            bands = _bands(text, start, end).tolist() if len(start) else []
-            found = ([doc_id] * len(starts), starts, ends - starts, text.digest(starts, ends).view(np.int64), bands + [None] * len(anchors))
-            for column, values in zip(columns, found):
-                column.extend(values)
-        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
-        names = ["doc_id", "start", "n_words", "digest", "bands"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+            if with_lines and len(start):
+                digests = text.digest(start, end).view(np.int64)
+                lines.append(np.vstack([np.full(len(start), doc_id), start, end - start, digests, _bands(text, start, end).T]))
+            if not with_anchors:
+                continue
+            at, first, last = text.anchors(size, min_words)
+            digests, contexts = text.digest(at, at + size).view(np.int64), text.digest(first, last).view(np.int64)
+            anchors.append(np.array([np.full(len(at), doc_id), at, last - first, digests, at - first, contexts]))
+        doc_id, start, n_words, digest, *bands = np.hstack(lines)
+        bands = pa.ListArray.from_arrays(np.arange(len(start) + 1, dtype=np.int32) * BANDS, np.array(bands).T.ravel())
+        places = [pa.array(doc_id), pa.array(start.astype(np.int32)), pa.array(n_words.astype(np.int32)), pa.array(digest)]
+        none = pa.nulls(len(start), pa.int32()), pa.nulls(len(start), pa.int64())
+        yield pa.RecordBatch.from_arrays([*places, bands, *none], names)
+        doc_id, start, n_words, digest, before, context = np.hstack(anchors)
+        places = [pa.array(doc_id), pa.array(start.astype(np.int32)), pa.array(n_words.astype(np.int32)), pa.array(digest)]
+        none = pa.nulls(len(start), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([*places, none, pa.array(before.astype(np.int32)), pa.array(context)], names)
 
 
 def _shingles(line: str) -> np.ndarray:
@@ -161,15 +177,17 @@ def _colliding_lines(units: DataFrame) -> DataFrame:
     The lines of a large band are dealt into blocks of bounded size.  Of bands
     with the same lines one is returned.
     """
-    place = F.struct("doc_id", "start", "n_words")
-    lines = units.where("bands is not null").groupBy("digest").agg(F.min(place).alias("place"), F.min("bands").alias("bands"))
-    banded = lines.select("digest", "place", F.explode("bands").alias("band"))
-    members = banded.groupBy("band").agg(
-        F.count("*").alias("n"), F.sum("place.n_words").alias("words"), F.bit_xor(F.xxhash64("digest")).alias("members")
+    lines = units.where("bands is not null")
+    different = lines.groupBy("digest").agg(F.min("n_words").alias("n_words"), F.min("bands").alias("bands"))
+    same, alike = Window.partitionBy("band"), Window.partitionBy("n", "words", "members")
+    banded = different.select("digest", "n_words", F.explode("bands").alias("band")).select(
+        "digest", "band", F.count("*").over(same).alias("n"), F.sum("n_words").over(same).alias("words"),
+        F.bit_xor(F.xxhash64("digest")).over(same).alias("members"),
     )
-    met = members.where("n > 1").groupBy("n", "words", "members").agg(F.min("band").alias("band"))
+    met = banded.where("n > 1").withColumn("least", F.min("band").over(alike)).where("band = least")
     blocks = F.ceil(F.greatest(F.col("n") / CELL_LINES, F.col("words") / CELL_WORDS))
-    met = banded.join(met.select("band", blocks.alias("blocks")), "band")
+    places = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "n_words")).alias("place"))
+    met = met.join(places, "digest").select("digest", "place", "band", blocks.alias("blocks"))
     return met.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
 
 
@@ -216,6 +234,24 @@ def _shared(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, SHARED)
 
 
+def _shared_anchors(anchors: DataFrame) -> DataFrame:
+    """The anchors that several documents have; ``open`` marks those whose runs must be compared one by one.
+
+    Where an anchor stands amid the same words in several documents, all its runs are shared.  Only the first place
+    (``first``) can hold first occurrences, and does if the anchor has no other surroundings.  Of each surroundings
+    of an anchor that has several, the first place and those of the last document stand for all.
+    """
+    same, amid = Window.partitionBy("digest"), Window.partitionBy("digest", "context")
+    shared = anchors.select(
+        "digest", "context", "doc_id", "start", "n_words", "before",
+        (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared"),
+        (F.min("context").over(same) < F.max("context").over(same)).alias("varied"),
+    ).where("shared")
+    shared = shared.withColumn("first", F.rank().over(amid.orderBy("doc_id", "start")) == 1)
+    last = F.max("doc_id").over(amid) == F.col("doc_id")
+    return shared.withColumn("open", F.col("varied") & (F.col("first") | last)).drop("context", "shared", "varied")
+
+
 def _read(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """The lines asked of each text, and all runs of ``min_words`` words that hold one of its anchors."""
     before = np.arange(min_words - _anchor_words(min_words) + 1)
@@ -258,7 +294,8 @@ def repeated_passages(
     Equal passages are found wherever they stand, to the word: a word belongs
     to one if any run of ``min_words`` words around it occurs in another
     document.  Every such run holds an anchor, a few words chosen by the run
-    alone, so only runs around anchors that documents share are compared.
+    alone, so only runs around anchors that documents share are compared, and
+    runs amid the same words only once.
     All but the first occurrence, by document id and position, can be removed.
     Overlapping and adjoining finds of a document become one row.
 
@@ -269,13 +306,14 @@ def repeated_passages(
     with one id count as one document.
     """
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    units = saved(docs.mapInArrow(lambda b: _units(b, min_words), UNITS), "paragraphs")
-    met = saved(_colliding_lines(units), "bands")
-    anchors = saved(_shared(units.where("bands is null")), "anchors")
-    texts = saved(_texts(docs, met, anchors, min_words), "texts")
+    # Anchors are many: they go straight to those of other documents, and only shared ones are saved.
+    anchors = docs.mapInArrow(lambda b: _units(b, min_words, with_lines=False), UNITS)
+    anchors = saved(_shared_anchors(anchors), "anchors")
+    lines = saved(docs.mapInArrow(lambda b: _units(b, min_words, with_anchors=False), UNITS), "paragraphs")
+    met = saved(_colliding_lines(lines), "bands")
+    texts = saved(_texts(docs, met, anchors.where("open"), min_words), "texts")
     components = connected_components(_similar_lines(met, texts, similarity)).toDF("digest", "component")
-    lines = units.where("bands is not null").drop("bands")
-    placed = lines.join(components, "digest", "left").withColumn("cluster", F.coalesce("component", "digest"))
+    placed = lines.select("doc_id", "start", "n_words", "digest").join(components, "digest", "left").withColumn("cluster", F.coalesce("component", "digest"))
     place = F.struct("doc_id", "start")
     clusters = placed.groupBy("cluster").agg(F.min(place).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
     found = placed.join(clusters, "cluster").select(
@@ -284,14 +322,19 @@ def repeated_passages(
     runs = _shared(texts.where("line is null")).select(
         "doc_id", "start", (F.col("start") + min_words).alias("end"), F.lit(None).cast("long").alias("cluster"), F.col("first").alias("keep")
     )
-    # Anchors name the passages that hold them, but do not make or extend one: they have no ``keep``.
-    names = anchors.select(
+    begin = F.col("start") - F.col("before")
+    whole = anchors.where("not open").select(
+        "doc_id", begin.alias("start"), (begin + F.col("n_words")).alias("end"), F.col("digest").alias("cluster"),
+        F.col("first").alias("keep"),
+    )
+    # Open anchors name the passages that hold them, but do not make or extend one: they have no ``keep``.
+    names = anchors.where("open").select(
         "doc_id", "start", (F.col("start") + _anchor_words(min_words)).alias("end"), F.col("digest").alias("cluster"), F.lit(None).cast("boolean").alias("keep")
     )
     find = F.col("keep").isNotNull()
     order = Window.partitionBy("doc_id").orderBy("start", F.desc(find), F.desc("end"), "cluster")
     before = F.max(F.when(find, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    found = found.union(runs).union(names).withColumn("new", F.when(~find | (before >= F.col("start")), 0).otherwise(1))
+    found = found.union(runs).union(whole).union(names).withColumn("new", F.when(~find | (before >= F.col("start")), 0).otherwise(1))
     found = found.withColumn("run", F.sum("new").over(order))
     passages = found.groupBy("doc_id", "run").agg(
         F.min(F.when(find, F.col("start"))).alias("start_word"), F.max(F.when(find, F.col("end"))).alias("end_word"),

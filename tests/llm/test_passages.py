@@ -65,3 +65,39 @@ def test_passages_are_found_to_their_ends(spark):
     assert {(r.doc_id, r.start_word, r.end_word, r.keep) for r in rows} == expected
     clusters = {r.doc_id: set(r.clusters) for r in rows}
     assert all(clusters[2 * i] & clusters[2 * i + 1] for i in range(200))
+
+
+def test_passages_equal_a_search_of_all_runs(spark):
+    # Made-up documents of few different parts, so that runs of words return amid the same and amid other words.
+    parts = [prose(draw.randint(3, 45)) for _ in range(40)]
+    docs = [(i, " ".join(draw.choices(parts, k=draw.randint(1, 6)) + [prose(draw.randint(0, 30))])) for i in range(150)]
+    docs += [(i + 200, text) for i, text in docs[:40]] + [(500, "again " * 60), (501, "again " * 60)] + docs[:3]
+    places = {}
+    for doc_id, text in set(docs):
+        words = text.split()
+        for at in range(len(words) - 19):
+            places.setdefault(tuple(words[at : at + 20]), []).append((doc_id, at))
+    found = {}
+    for run in map(sorted, places.values()):
+        if run[0][0] < run[-1][0]:
+            found |= {place: place == run[0] for place in run}
+    expected = []
+    for (doc_id, at), first in sorted(found.items()):
+        if expected and expected[-1][0] == doc_id and at <= expected[-1][2]:
+            expected[-1][2:] = [at + 20, expected[-1][3] and first]
+        else:
+            expected.append([doc_id, at, at + 20, first])
+    # Of a similarity above 1 there are no paragraphs.
+    rows = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"), similarity=1.1).collect()
+    lines = {doc_id for doc_id, text in docs if sum(text == other for _, other in set(docs)) > 1}
+    assert sorted([r.doc_id, r.start_word, r.end_word, r.keep] for r in rows if r.doc_id not in lines) == [e for e in expected if e[0] not in lines]
+    assert {r.doc_id for r in rows} == {e[0] for e in expected} | {i for i in lines if len(dict(docs)[i].split()) >= 20}
+
+
+def test_runs_amid_the_same_words_are_compared_once(spark):
+    # Made-up copies of one text: nothing is left to compare run by run.
+    text = prose(400)
+    docs = spark.createDataFrame([(i, text) for i in range(30)], "doc_id long, text string")
+    units = docs.mapInArrow(lambda b: module._units(b, 20), module.UNITS)
+    anchors = module._shared_anchors(units.where("bands is null"))
+    assert anchors.count() > 30 and anchors.where("open").count() == 0
